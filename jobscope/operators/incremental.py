@@ -18,14 +18,22 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from jobscope.operators.cleaning import clean
-from jobscope.schema import POSTING_COLUMNS
+from jobscope.schema import POSTING_COLUMNS, POSTINGS_SCHEMA
+
+
+_TABLE_SCHEMA = T.StructType(list(POSTINGS_SCHEMA.fields) + [T.StructField("batch_id", T.IntegerType(), True)])
+
+
+def _read(spark, path: str) -> DataFrame:
+    return spark.read.schema(_TABLE_SCHEMA).parquet(path)
 
 
 def read_clean_table(spark, path: str) -> DataFrame:
     """The cleaned postings held by the table at ``path``."""
-    return spark.read.parquet(path).select(*POSTING_COLUMNS)
+    return _read(spark, path).select(*POSTING_COLUMNS)
 
 
 def merge_clean_batch(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -33,10 +41,10 @@ def merge_clean_batch(batch: DataFrame, path: str, batch_id: int) -> None:
     spark = batch.sparkSession
     fresh = clean(batch.select(*POSTING_COLUMNS))
     try:
-        others = spark.read.parquet(path).where(F.col("batch_id") != batch_id).select(*POSTING_COLUMNS)
+        others = _read(spark, path).where(F.col("batch_id") != batch_id).select(*POSTING_COLUMNS)
         fresh = fresh.join(others, POSTING_COLUMNS, "left_anti")
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+        if "PATH_NOT_FOUND" not in str(err):
             raise
     (
         fresh.withColumn("batch_id", F.lit(int(batch_id)))
