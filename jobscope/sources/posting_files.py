@@ -68,9 +68,8 @@ def read_posting_files(spark: SparkSession, path: str) -> DataFrame:
     thousand lines), so one file fits a task comfortably.
     """
     files = (
-        spark.read.option("wholetext", True)
-        .option("recursiveFileLookup", True)
-        .text(path)
+        spark.read.option("recursiveFileLookup", True)
+        .text(path, wholetext=True)
         .select("value", _strip_scheme(F.col("_metadata.file_path")).alias("path"))
     )
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
@@ -101,7 +100,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         .when(reason.isNull(), F.lit("good"))
         .otherwise(F.lit("bad"))
     )
-    return lines.withColumn("reason", F.when(F.col("line_no") > 1, reason)).withColumn("kind", kind)
+    return lines.withColumn("kind", kind).withColumn("reason", F.when(F.col("kind") == "bad", reason))
 
 
 def parse_good_lines(classified: DataFrame) -> DataFrame:
