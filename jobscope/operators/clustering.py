@@ -20,10 +20,10 @@ its label dictionary: the histogram of (x = ``label_index``, w =
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.operators.encoding import label_dictionary
+from jobscope.operators.encoding import label_dictionaries, label_dictionary
 from jobscope.operators.ordering import with_position
 
 _DEC = "decimal(38,0)"
@@ -56,13 +56,49 @@ def _summarize(hist: DataFrame, threshold) -> DataFrame:
     )
 
 
-def exact_two_means(hist: DataFrame) -> DataFrame:
+_BLOCKS = 1024
+
+
+def _dense_running_sums(hist: DataFrame) -> DataFrame:
+    """Inclusive running sums ``w_running`` and ``wx_running`` over ``x`` = 0, 1, ..., D-1.
+
+    The values are dense integers, so rows fall into about ``_BLOCKS`` blocks
+    of equal size by ``floor(x / B)`` without sorting or sampling: block
+    totals (one row per block) give each block's offset, and a window inside
+    each block adds the rest.
+    """
+    size = hist.select(F.count(F.lit(1))).scalar()
+    width = F.greatest(F.lit(1), F.ceil(size / F.lit(_BLOCKS)))
+    blocked = hist.withColumn("wx", F.col("w") * F.col("x")).withColumn("_block", F.floor(F.col("x") / width))
+    totals = blocked.groupBy("_block").agg(F.sum("w").alias("_bw"), F.sum("wx").alias("_bwx"))
+    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "_block",
+        F.coalesce(F.sum("_bw").over(earlier), F.lit(0)).alias("_ow"),
+        F.coalesce(F.sum("_bwx").over(earlier), F.lit(0.0)).alias("_owx"),
+    )
+    inside = Window.partitionBy("_block").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    # At most _BLOCKS + 1 rows are broadcast.
+    return (
+        blocked.join(F.broadcast(offsets), "_block")
+        .withColumn("w_running", F.col("_ow") + F.sum("w").over(inside))
+        .withColumn("wx_running", F.col("_owx") + F.sum("wx").over(inside))
+        .drop("_block", "_ow", "_owx")
+    )
+
+
+def exact_two_means(hist: DataFrame, dense: bool = False) -> DataFrame:
     """``cluster``, ``center``, ``size``, ``wssse`` of the best threshold split of a weighted histogram.
 
-    On equal cost the lowest threshold wins. With one distinct x there is one
-    row, cluster 0, cost 0. Raises ``ValueError`` on an empty histogram.
+    ``dense`` says that ``x`` takes exactly the values 0..D-1 once each (a
+    label index), which allows running sums without a global sort. On equal
+    cost the lowest threshold wins. With one distinct x there is one row,
+    cluster 0, cost 0. Raises ``ValueError`` on an empty histogram.
     """
-    ordered = with_position(hist.withColumn("wx", F.col("w") * F.col("x")), [F.col("x").asc()], running_sums=("w", "wx"))
+    if dense:
+        ordered = _dense_running_sums(hist)
+    else:
+        ordered = with_position(hist.withColumn("wx", F.col("w") * F.col("x")), [F.col("x").asc()], running_sums=("w", "wx"))
     # Totals over the histogram as scalar subqueries, evaluated once.
     total_w = hist.select(F.sum("w")).scalar()
     total_s = hist.select(F.sum(F.col("w") * F.col("x"))).scalar()
@@ -131,13 +167,22 @@ def format_cost(col) -> F.Column:
     return F.regexp_replace(text, r"\.$", "")
 
 
-def kmeans_report(jobs: DataFrame, features: dict[str, str] | None = None) -> DataFrame:
-    """``feature``, ``cluster``, ``center``, ``wssse``, ``wssse_text`` of the best split per feature."""
+def best_splits(jobs: DataFrame, features: dict[str, str] | None = None) -> DataFrame:
+    """``feature``, ``cluster``, ``center``, ``size``, ``wssse`` of the best split of each label index."""
     features = features or {"title": "Title", "company": "Company"}
+    dictionaries = label_dictionaries(jobs, features)
     out = None
-    for name, column in features.items():
-        part = exact_two_means(histogram(jobs, column)).select(
-            F.lit(name).alias("feature"), "cluster", "center", "wssse", format_cost(F.col("wssse")).alias("wssse_text")
+    for name in features:
+        hist = dictionaries.where(F.col("feature") == name).select(
+            F.col("label_index").alias("x"), F.col("label_count").alias("w")
         )
+        part = exact_two_means(hist, dense=True).select(F.lit(name).alias("feature"), "*")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def kmeans_report(jobs: DataFrame, features: dict[str, str] | None = None) -> DataFrame:
+    """``feature``, ``cluster``, ``center``, ``wssse``, ``wssse_text`` of the best split per feature."""
+    return best_splits(jobs, features).select(
+        "feature", "cluster", "center", "wssse", format_cost(F.col("wssse")).alias("wssse_text")
+    )

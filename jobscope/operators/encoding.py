@@ -18,21 +18,40 @@ from jobscope.operators.ordering import with_position
 from jobscope.operators.ranking import frequency
 
 
-def label_dictionary(jobs: DataFrame, column: str) -> DataFrame:
-    """``label``, ``label_count``, ``label_index`` (double, from 0.0) for ``column``."""
-    freq = frequency(jobs, column, "label_count").withColumnRenamed(column, "label")
-    indexed = with_position(freq, [F.col("label_count").desc(), F.col("label").asc()], name="label_index", start=0)
-    return indexed.select("label", "label_count", F.col("label_index").cast("double"))
+DEFAULT_FEATURES = {"title": "Title", "company": "Company", "years_exp": "YearsExp"}
 
 
 def label_dictionaries(jobs: DataFrame, features: dict[str, str] | None = None) -> DataFrame:
-    """``feature``, ``label``, ``label_count``, ``label_index`` for several columns at once."""
-    features = features or {"title": "Title", "company": "Company", "years_exp": "YearsExp"}
-    parts = [label_dictionary(jobs, col).select(F.lit(name).alias("feature"), "*") for name, col in features.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``feature``, ``label``, ``label_count``, ``label_index`` for several columns at once.
+
+    The columns are unpivoted into (feature, label) pairs and counted in one
+    aggregate; one global numbering ordered by feature, count descending and
+    label then serves every dictionary, each index starting at 0 within its
+    feature (the features' first positions are one row per feature).
+    """
+    features = dict(features or DEFAULT_FEATURES)
+    names = list(features)
+    pairs = jobs.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(i).alias("_feature_no"), F.col(c).alias("label")) for i, c in enumerate(features.values())])
+        ).alias("p")
+    ).select("p.*")
+    freq = pairs.groupBy("_feature_no", "label").agg(F.count(F.lit(1)).alias("label_count"))
+    order = [F.col("_feature_no").asc(), F.col("label_count").desc(), F.col("label").asc()]
+    numbered = with_position(freq, order, name="_global", start=0)
+    starts = numbered.groupBy("_feature_no").agg(F.min("_global").alias("_start"))
+    feature = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_feature_no") + 1)
+    return numbered.join(F.broadcast(starts), "_feature_no").select(
+        feature.alias("feature"),
+        "label",
+        "label_count",
+        (F.col("_global") - F.col("_start")).cast("double").alias("label_index"),
+    )
+
+
+def label_dictionary(jobs: DataFrame, column: str) -> DataFrame:
+    """``label``, ``label_count``, ``label_index`` (double, from 0.0) for ``column``."""
+    return label_dictionaries(jobs, {column: column}).drop("feature")
 
 
 def with_label_index(jobs: DataFrame, column: str, output: str, dictionary: DataFrame | None = None) -> DataFrame:
@@ -44,7 +63,10 @@ def with_label_index(jobs: DataFrame, column: str, output: str, dictionary: Data
 
 def title_company_index(jobs: DataFrame) -> DataFrame:
     """Append ``index1`` (Title) and ``index2`` (Company), each with its own dictionary."""
-    return with_label_index(with_label_index(jobs, "Title", "index1"), "Company", "index2")
+    d = label_dictionaries(jobs, {"title": "Title", "company": "Company"})
+    titles = d.where(F.col("feature") == "title")
+    companies = d.where(F.col("feature") == "company")
+    return with_label_index(with_label_index(jobs, "Title", "index1", titles), "Company", "index2", companies)
 
 
 def years_exp_index(jobs: DataFrame) -> DataFrame:

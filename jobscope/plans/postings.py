@@ -258,12 +258,7 @@ def kmeans_company(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _best_splits(spark: SparkSession, source_dir: str) -> DataFrame:
-    jobs = _jobs(spark, source_dir)
-    parts = [
-        clustering.exact_two_means(clustering.histogram(jobs, column)).select(F.lit(name).alias("feature"), "*")
-        for name, column in (("title", "Title"), ("company", "Company"))
-    ]
-    return parts[0].unionByName(parts[1])
+    return clustering.best_splits(_jobs(spark, source_dir))
 
 
 def kmeans_cost(spark: SparkSession, source_dir: str) -> DataFrame:

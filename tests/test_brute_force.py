@@ -177,3 +177,13 @@ def test_approximate_summaries_are_within_bounds(spark):
         hi = len(years) - 1 - years[::-1].index(r["years"])
         target = r["p"] * len(years)
         assert lo - 0.01 * len(years) <= target <= hi + 1 + 0.01 * len(years)
+
+
+def test_dense_label_index_split_equals_sorted_split(spark):
+    rng = random.Random(17)
+    weights = sorted((rng.randint(1, 400) for _ in range(3000)), reverse=True)
+    hist = spark.createDataFrame([(float(i), w) for i, w in enumerate(weights)], "x double, w bigint").repartition(7)
+    dense = sorted(clustering.exact_two_means(hist, dense=True).collect(), key=lambda r: r["cluster"])
+    general = sorted(clustering.exact_two_means(hist).collect(), key=lambda r: r["cluster"])
+    assert [(r["size"], r["center"]) for r in dense] == [(r["size"], r["center"]) for r in general]
+    assert dense[0]["wssse"] == pytest.approx(general[0]["wssse"], rel=1e-12)
