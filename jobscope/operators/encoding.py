@@ -82,14 +82,16 @@ def years_exp_one_hot(jobs: DataFrame) -> DataFrame:
     d = label_dictionary(jobs, "YearsExp")
     size = d.select(F.count(F.lit(1)).cast("int")).scalar()
     indexed = with_label_index(jobs, "YearsExp", "Factorized_YOE", dictionary=d)
-    # The slot list is built in its own projection: subqueries may not sit
-    # inside a lambda.
-    slots = indexed.withColumn("_slots", F.sequence(F.lit(0), size - 1))
-    hot = F.transform(
-        F.col("_slots"),
-        lambda i: F.when(i == F.col("Factorized_YOE").cast("int"), F.lit(1.0)).otherwise(F.lit(0.0)),
+    # Zeros before and after a single 1.0, built with code-generated array
+    # functions rather than a per-element lambda.
+    i = F.col("Factorized_YOE").cast("int")
+    with_size = indexed.withColumn("_slots", size)
+    hot = F.concat(
+        F.array_repeat(F.lit(0.0), i),
+        F.array(F.lit(1.0)),
+        F.array_repeat(F.lit(0.0), F.col("_slots") - i - 1),
     )
-    return slots.withColumn("yoe_one_hot", hot).drop("_slots")
+    return with_size.withColumn("yoe_one_hot", hot).drop("_slots")
 
 
 def assemble_features(df: DataFrame, columns: list[str], output: str = "features") -> DataFrame:

@@ -59,23 +59,16 @@ def top_skills_per_group(jobs: DataFrame, group: str = "Company", k: int = 5) ->
 def skill_pair_counts(jobs: DataFrame) -> DataFrame:
     """``skill_a`` < ``skill_b``, ``postings``: postings whose token set holds both.
 
-    Each posting contributes its set of distinct tokens. Postings with the same
-    set are counted together first, so every distinct set emits its pairs
-    once, weighted by how many postings share it. Pairs are generated by
-    higher-order array functions inside the JVM: a set of n tokens gives
-    n(n-1)/2 pairs, bounded by the length of that one Skills field.
+    Each posting contributes its set of distinct tokens, sorted. Postings with
+    the same set are counted together first, so every distinct set emits its
+    pairs once, weighted by how many postings share it. Pairs come from two
+    generators: each token (``posexplode``) with every later token of the
+    same set (``explode`` of a ``slice``). A set of n tokens gives n(n-1)/2
+    pairs, bounded by the length of that one Skills field.
     """
     sets = jobs.select(F.array_sort(F.array_distinct(skill_tokens("Skills"))).alias("tokens"))
     weighted = sets.where(F.size("tokens") > 1).groupBy("tokens").agg(F.count(F.lit(1)).alias("weight"))
-    idx = F.sequence(F.lit(0), F.size("tokens") - 2)
-    pairs = F.flatten(
-        F.transform(
-            idx,
-            lambda i: F.transform(
-                F.slice(F.col("tokens"), i + 2, F.size("tokens")),
-                lambda b: F.struct(F.element_at(F.col("tokens"), i + 1).alias("skill_a"), b.alias("skill_b")),
-            ),
-        )
-    )
-    exploded = weighted.select(F.inline(pairs), "weight")
-    return exploded.groupBy("skill_a", "skill_b").agg(F.sum("weight").cast("bigint").alias("postings"))
+    firsts = weighted.select("tokens", "weight", F.posexplode("tokens").alias("i", "skill_a"))
+    later = F.slice(F.col("tokens"), F.col("i") + 2, F.size("tokens"))
+    pairs = firsts.where(F.col("i") < F.size("tokens") - 1).select("weight", "skill_a", F.explode(later).alias("skill_b"))
+    return pairs.groupBy("skill_a", "skill_b").agg(F.sum("weight").cast("bigint").alias("postings"))
