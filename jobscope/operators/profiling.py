@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from jobscope.operators.cleaning import no_nulls
+from jobscope.sources.views import sql
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -55,9 +56,9 @@ def clean_summary(df: DataFrame) -> DataFrame:
 
 def structure_and_summary(df: DataFrame) -> DataFrame:
     """Schema rows of ``df``, each carrying the two counts of :func:`clean_summary`."""
-    spark = df.sparkSession
     # The counts come from one scalar subquery, evaluated once for all rows.
-    return spark.sql(
+    return sql(
+        df.sparkSession,
         "SELECT position, column_name, data_type, nullable, c.duplicates, c.clean_records "
         "FROM (SELECT *, (SELECT struct(duplicates, clean_records) FROM {counts}) AS c FROM {schema})",
         schema=schema_summary(df),
@@ -88,12 +89,18 @@ def duplicate_groups(df: DataFrame) -> DataFrame:
     return row_groups(df).where(F.col("copies") > 1)
 
 
-def preview(df: DataFrame, n: int = 5) -> DataFrame:
-    """Up to ``n`` rows of ``df`` unchanged, each with ``total_records``, the row count of ``df``."""
-    spark = df.sparkSession
+def preview(df: DataFrame, n: int = 5, order_by: list[str] | None = None) -> DataFrame:
+    """Up to ``n`` rows of ``df`` unchanged, each with ``total_records``, the row count of ``df``.
+
+    Without ``order_by`` any ``n`` rows are shown (the cheapest to reach);
+    with it, the first ``n`` in that order (a distributed top-n).
+    """
     cols = ", ".join(f"`{c}`" for c in df.columns)
-    return spark.sql(
-        f"SELECT {cols}, (SELECT count(1) FROM {{raw}}) AS total_records FROM (SELECT * FROM {{raw}} LIMIT {int(n)})",
+    order = f" ORDER BY {', '.join(f'`{c}`' for c in order_by)}" if order_by else ""
+    return sql(
+        df.sparkSession,
+        f"SELECT {cols}, (SELECT count(1) FROM {{raw}}) AS total_records "
+        f"FROM (SELECT * FROM {{raw}}{order} LIMIT {int(n)})",
         raw=df,
     )
 

@@ -123,3 +123,20 @@ def top_company_share(jobs: DataFrame, k: int = 10) -> DataFrame:
 def location_share(jobs: DataFrame) -> DataFrame:
     """``Location``, ``postings``, ``share_pct``: each location's share of all cleaned postings."""
     return with_share(frequency(jobs, "Location", "postings"), "postings")
+
+
+def company_name_variants(jobs: DataFrame) -> DataFrame:
+    """Company spellings that differ only in case or surrounding spaces, with their postings.
+
+    ``company_key`` is the trimmed, lower-cased name; every exact ``Company``
+    value whose key is shared by another spelling is listed with its number of
+    cleaned postings and ``variants``, the number of spellings of its key. The
+    window sees one row per distinct company, never postings.
+    """
+    freq = frequency(jobs, "Company", "postings").withColumn("company_key", F.lower(F.trim(F.col("Company"))))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("company_key"))
+    return (
+        freq.withColumn("variants", spellings)
+        .where(F.col("variants") > 1)
+        .select("company_key", "Company", "postings", "variants")
+    )

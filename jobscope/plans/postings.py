@@ -297,3 +297,11 @@ def approx_top_skills(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_years_exp_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
     """Approximate deciles and quartiles of the minimum years."""
     return sketches.approx_years_exp_quantiles(_jobs(spark, source_dir))
+
+
+# Data quality.
+
+
+def company_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Company names that differ only in case or surrounding spaces, with postings per spelling."""
+    return ranking.company_name_variants(_jobs(spark, source_dir))

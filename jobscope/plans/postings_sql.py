@@ -310,3 +310,14 @@ SELECT feature, cluster, center, wssse,
        rtrim(rtrim(format('{:,.3f}', round(wssse, 3)), '0'), '.') AS wssse_text FROM splits
 """
 )
+
+COMPANY_NAME_VARIANTS_SQL = (
+    _CLEANED
+    + """
+SELECT company_key, Company, postings, variants FROM (
+  SELECT lower(trim(Company)) AS company_key, Company, count(*) AS postings,
+         count(*) OVER (PARTITION BY lower(trim(Company))) AS variants
+  FROM jobs GROUP BY Company)
+WHERE variants > 1
+"""
+)

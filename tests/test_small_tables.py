@@ -125,3 +125,15 @@ def test_report_text(jobs):
     rows = clustering.kmeans_report(jobs).collect()
     assert {r["wssse_text"] for r in rows if r["feature"] == "title"} == {"1.7"}
     assert {r["wssse_text"] for r in rows if r["feature"] == "company"} == {"0.667"}
+
+
+def test_preview_rows_come_from_the_input(raw):
+    shown = profiling.preview(raw, 5).collect()
+    assert len(shown) == 5 and {r["total_records"] for r in shown} == {12}
+    pool = [tuple(r) for r in raw.collect()]
+    for r in shown:
+        row = tuple(r)[:-1]
+        assert row in pool
+        pool.remove(row)
+    ordered = profiling.preview(raw, 3, order_by=["Title"]).collect()
+    assert [r["Title"] for r in ordered] == ["Analyst", "Analyst", "Analyst"]
