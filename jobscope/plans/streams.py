@@ -2,7 +2,7 @@
 
 Each job watches ``<source_dir>/posting_feed.parquet`` with the file source,
 processes everything available (``availableNow``), and returns its result
-table as read back. Every call uses a fresh checkpoint and table folder under
+table as read back (merged, for the tables written per micro-batch). Every call uses a fresh checkpoint and table folder under
 the session's checkpoint folder; a long-running deployment passes a fixed
 :class:`jobscope.streaming.feed.StreamRun` to the ``start_*`` functions
 instead and keeps the query running.
@@ -36,7 +36,7 @@ def watch_pattern(path: str) -> str:
     return posixpath.join(folder, f"[{name[0]}]{name[1:]}")
 
 
-def _run_to_end(spark: SparkSession, source_dir: str, name: str, start) -> DataFrame:
+def _run_to_end(spark: SparkSession, source_dir: str, name: str, start, read=None) -> DataFrame:
     base = fresh_dir(spark, name)
     run = feed_stream.StreamRun(checkpoint=base + "/checkpoint", table=base + "/table")
     events = feed_stream.read_feed_stream(spark, watch_pattern(f"{source_dir.rstrip('/')}/posting_feed.parquet"))
@@ -44,12 +44,9 @@ def _run_to_end(spark: SparkSession, source_dir: str, name: str, start) -> DataF
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    try:
-        return spark.read.parquet(run.table)
-    except Exception as err:  # no micro-batch ran: the feed was empty
-        if "PATH_NOT_FOUND" not in str(err):
-            raise
-        return spark.createDataFrame([], _EMPTY[name])
+    if read is not None:
+        return read(spark, run.table)
+    return feed_stream.read_table(spark, run.table, _EMPTY[name])
 
 
 def stream_skill_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,14 +66,32 @@ def stream_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_upsert_current_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The current-postings table kept up to date from the feed stream."""
-    return _run_to_end(spark, source_dir, "stream_upsert_current_postings", feed_stream.start_current_postings)
+    return _run_to_end(
+        spark,
+        source_dir,
+        "stream_upsert_current_postings",
+        feed_stream.start_current_postings,
+        feed_stream.read_current_postings,
+    )
 
 
 def stream_live_postings_per_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """Live postings per company, kept current from the feed stream."""
-    return _run_to_end(spark, source_dir, "stream_live_postings_per_company", feed_stream.start_live_postings_per_company)
+    return _run_to_end(
+        spark,
+        source_dir,
+        "stream_live_postings_per_company",
+        feed_stream.start_live_postings_per_company,
+        feed_stream.read_live_postings_per_company,
+    )
 
 
 def stream_daily_new_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """New postings per UTC day of first crawl, kept current from the feed stream."""
-    return _run_to_end(spark, source_dir, "stream_daily_new_postings", feed_stream.start_daily_new_postings)
+    return _run_to_end(
+        spark,
+        source_dir,
+        "stream_daily_new_postings",
+        feed_stream.start_daily_new_postings,
+        feed_stream.read_daily_new_postings,
+    )

@@ -3,9 +3,16 @@
 The feed is read with Spark's file source (new Parquet files are picked up as
 they land; progress lives in the checkpoint, so a restarted query resumes
 where it stopped and never reads a file twice). Results go to tables through
-``foreachBatch``: each micro-batch overwrites the table with the full,
-current result of a complete-mode aggregation, so replaying a batch after a
-failure rewrites the same rows and nothing is double-counted.
+``foreachBatch``, always idempotently, so replaying a batch after a failure
+rewrites the same rows and nothing is double-counted:
+
+* small results (one row per token, hour or day) come from complete-mode
+  aggregates and overwrite their table;
+* per-posting results write only what a micro-batch changed, into the
+  batch's own ``batch_id`` partition (dynamic partition overwrite): the
+  changed postings' latest events for the current-postings table, and
+  per-group deltas (+1 / -1) for counts that follow postings between groups
+  (:mod:`jobscope.streaming.retractions`). Readers merge the partitions.
 
 Redelivered copies are removed with ``dropDuplicatesWithinWatermark`` on
 ``event_id`` under a watermark on ``ingested_at`` (arrival time, which grows
@@ -55,9 +62,9 @@ def _overwrite(table: str):
     return write
 
 
-def _run(result: DataFrame, run: StreamRun, sink=None, available_now: bool = True):
+def _run(result: DataFrame, run: StreamRun, sink=None, available_now: bool = True, output_mode: str = "complete"):
     writer = (
-        result.writeStream.outputMode("complete")
+        result.writeStream.outputMode(output_mode)
         .foreachBatch(sink or _overwrite(run.table))
         .option("checkpointLocation", run.checkpoint)
     )
@@ -101,56 +108,136 @@ def first_seen_query(events: DataFrame) -> DataFrame:
     return ups.groupBy("posting_id").agg(F.min("crawled_at").alias("first_seen"))
 
 
-def _current_postings_sink(table: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        feed_ops.current_postings(batch).write.mode("overwrite").parquet(table)
-
-    return write
+def _changes_sink(table: str):
+    """Write the changed postings' latest events of one micro-batch to its own partition."""
 
-
-def _live_per_company_sink(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        live = feed_ops.current_postings(batch).where(F.col("Company").isNotNull())
-        live.groupBy("Company").agg(F.count(F.lit(1)).alias("live_postings")).write.mode("overwrite").parquet(table)
+        (
+            batch.withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(table)
+        )
 
     return write
 
 
-def _daily_new_sink(table: str):
+def _deltas_sink(table: str, key: str):
+    """Sum one micro-batch's deltas per group and write them to the batch's own partition."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = batch.groupBy(feed_ops.utc_date(F.col("first_seen")).alias("day")).agg(
-            F.count(F.lit(1)).alias("new_postings")
+        (
+            batch.groupBy(key)
+            .agg(F.sum("delta").alias("delta"))
+            .withColumn("batch_id", F.lit(batch_id))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch_id")
+            .parquet(table)
         )
-        days.write.mode("overwrite").parquet(table)
 
     return write
 
 
 def start_skill_counts(events: DataFrame, run: StreamRun, available_now: bool = True):
+    """Keep ``Skill``, ``Count_of_skill`` up to date (complete mode: one row per token)."""
     return _run(skill_counts_query(events), run, available_now=available_now)
 
 
 def start_hourly_event_counts(events: DataFrame, run: StreamRun, available_now: bool = True):
+    """Keep events per crawl-time hour and op up to date (complete mode: one row per hour and op)."""
     return _run(hourly_event_counts_query(events), run, available_now=available_now)
 
 
 def start_late_events(events: DataFrame, run: StreamRun, available_now: bool = True):
+    """Keep late events per arrival day up to date (complete mode: one row per day)."""
     return _run(late_events_query(events), run, available_now=available_now)
 
 
 def start_current_postings(events: DataFrame, run: StreamRun, available_now: bool = True):
-    """Keep the current-postings table (``posting_id``, posting columns, ``updated_at``) up to date."""
-    return _run(latest_versions_query(events), run, _current_postings_sink(run.table), available_now)
+    """Keep the current-postings table up to date; read it with :func:`read_current_postings`.
+
+    The per-posting latest event is a streaming aggregate in update mode, so a
+    micro-batch emits only the postings it changed; they are written to the
+    batch's own partition (a replay replaces it). The table is merged on read
+    with the same order-independent ``max``.
+    """
+    return _run(latest_versions_query(events), run, _changes_sink(run.table), available_now, "update")
 
 
 def start_live_postings_per_company(events: DataFrame, run: StreamRun, available_now: bool = True):
-    """Keep ``Company``, ``live_postings`` up to date as postings change company or are deleted."""
-    return _run(latest_versions_query(events), run, _live_per_company_sink(run.table), available_now)
+    """Keep live postings per company up to date; read with :func:`read_live_postings_per_company`."""
+    from jobscope.streaming import retractions
+
+    facts = events.where(F.col("op").isin(*feed_ops.OPS)).select(
+        "posting_id", F.unix_micros("crawled_at").alias("crawled_us"), "event_id", "op", F.col("Company").alias("value")
+    )
+    deltas = facts.groupBy("posting_id").applyInPandasWithState(
+        retractions.latest_value_deltas,
+        retractions.LATEST_DELTAS,
+        retractions.LATEST_STATE,
+        "append",
+        "NoTimeout",
+    )
+    return _run(deltas, run, _deltas_sink(run.table, "value"), available_now, "append")
 
 
 def start_daily_new_postings(events: DataFrame, run: StreamRun, available_now: bool = True):
-    """Keep ``day``, ``new_postings`` (postings by UTC date first crawled) up to date."""
-    return _run(first_seen_query(events), run, _daily_new_sink(run.table), available_now)
+    """Keep new postings per UTC day of first crawl up to date; read with :func:`read_daily_new_postings`."""
+    from jobscope.streaming import retractions
+
+    facts = events.where(F.col("op") == "upsert").select("posting_id", F.unix_micros("crawled_at").alias("crawled_us"))
+    deltas = facts.groupBy("posting_id").applyInPandasWithState(
+        retractions.first_seen_deltas,
+        retractions.FIRST_SEEN_DELTAS,
+        retractions.FIRST_SEEN_STATE,
+        "append",
+        "NoTimeout",
+    )
+    return _run(deltas, run, _deltas_sink(run.table, "day"), available_now, "append")
+
+
+def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    try:
+        return spark.read.schema(schema).parquet(table)
+    except Exception as err:  # no micro-batch has written yet
+        if "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
+
+
+def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """A complete-mode result table."""
+    return _read(spark, table, schema)
+
+
+def read_current_postings(spark: SparkSession, table: str) -> DataFrame:
+    """The current postings: changes of all micro-batches merged by latest event."""
+    changes = _read(spark, table, _CHANGES_SCHEMA)
+    return feed_ops.current_postings(feed_ops.latest_events(changes.drop("batch_id")))
+
+
+def _counts(spark: SparkSession, table: str, key_schema: str, key, name: str, count_name: str) -> DataFrame:
+    deltas = _read(spark, table, f"{key_schema}, delta long, batch_id int")
+    totals = deltas.groupBy(key.alias(name)).agg(F.sum("delta").alias(count_name))
+    return totals.where(F.col(count_name) > 0)
+
+
+def read_live_postings_per_company(spark: SparkSession, table: str) -> DataFrame:
+    """``Company``, ``live_postings``: sums of the per-batch deltas."""
+    return _counts(spark, table, "value string", F.col("value"), "Company", "live_postings")
+
+
+def read_daily_new_postings(spark: SparkSession, table: str) -> DataFrame:
+    """``day``, ``new_postings``: sums of the per-batch deltas."""
+    return _counts(spark, table, "day int", F.date_from_unix_date("day"), "day", "new_postings")
+
 
+_CHANGES_SCHEMA = (
+    "posting_id bigint, crawled_at timestamp, event_id bigint, op string, "
+    + ", ".join(f"{c} string" for c in POSTING_COLUMNS)
+    + ", batch_id int"
+)
 
 CURRENT_POSTINGS_COLUMNS = ["posting_id", *POSTING_COLUMNS, "updated_at"]

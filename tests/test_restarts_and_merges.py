@@ -32,16 +32,31 @@ def _first_batch_then_stop(query):
     query.stop()
 
 
+def _complete(schema):
+    return lambda spark, table: feed_stream.read_table(spark, table, schema)
+
+
 STREAMS = [
-    ("skill_counts", feed_stream.start_skill_counts, feed_sql.STREAM_SKILL_COUNTS_SQL),
-    ("current_postings", feed_stream.start_current_postings, feed_sql.STREAM_UPSERT_CURRENT_POSTINGS_SQL),
-    ("live_per_company", feed_stream.start_live_postings_per_company, feed_sql.STREAM_LIVE_POSTINGS_PER_COMPANY_SQL),
-    ("hourly", feed_stream.start_hourly_event_counts, feed_sql.STREAM_HOURLY_EVENT_COUNTS_SQL),
+    ("skill_counts", feed_stream.start_skill_counts, _complete("Skill string, Count_of_skill bigint"), feed_sql.STREAM_SKILL_COUNTS_SQL),
+    ("current_postings", feed_stream.start_current_postings, feed_stream.read_current_postings, feed_sql.STREAM_UPSERT_CURRENT_POSTINGS_SQL),
+    (
+        "live_per_company",
+        feed_stream.start_live_postings_per_company,
+        feed_stream.read_live_postings_per_company,
+        feed_sql.STREAM_LIVE_POSTINGS_PER_COMPANY_SQL,
+    ),
+    ("daily_new", feed_stream.start_daily_new_postings, feed_stream.read_daily_new_postings, feed_sql.STREAM_DAILY_NEW_POSTINGS_SQL),
+    (
+        "hourly",
+        feed_stream.start_hourly_event_counts,
+        _complete("window_start timestamp, window_end timestamp, op string, events bigint"),
+        feed_sql.STREAM_HOURLY_EVENT_COUNTS_SQL,
+    ),
 ]
 
 
-@pytest.mark.parametrize("name,start,sql", STREAMS, ids=[s[0] for s in STREAMS])
-def test_stream_resumes_after_stop(spark, data_dir, scratch_dir, name, start, sql):
+@pytest.mark.parametrize("name,start,read,sql", STREAMS, ids=[s[0] for s in STREAMS])
+def test_stream_resumes_after_stop(spark, data_dir, scratch_dir, name, start, read, sql):
     source = f"{data_dir}/odd"
     pattern = _split_feed(spark, source, os.path.join(scratch_dir, "feed"))
     run = feed_stream.StreamRun(checkpoint=os.path.join(scratch_dir, "ckpt"), table=os.path.join(scratch_dir, "table"))
@@ -52,7 +67,7 @@ def test_stream_resumes_after_stop(spark, data_dir, scratch_dir, name, start, sq
     # A third start finds nothing new and leaves the table as it is.
     third = start(feed_stream.read_feed_stream(spark, pattern), run)
     third.awaitTermination()
-    got = spark.read.parquet(run.table)
+    got = read(spark, run.table)
     want = duck(source).sql(sql)
     assert_same_rows(got.select(*[c for c in want.columns]), want.fetchall())
 
