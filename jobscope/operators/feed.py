@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.functions.text import skill_tokens
+from jobscope.operators.ordering import with_previous
 from jobscope.schema import POSTING_COLUMNS
 
 OPS = ("upsert", "delete")
@@ -115,3 +116,25 @@ def skill_trend_weekly(feed: DataFrame) -> DataFrame:
     first = first_upserts(feed).where(F.col("Skills").isNotNull())
     tokens = first.select(utc_week_start(F.col("crawled_at")).alias("week_start"), F.explode(skill_tokens("Skills")).alias("Skill"))
     return tokens.groupBy("week_start", "Skill").agg(F.count(F.lit(1)).alias("Count_of_skill"))
+
+
+def posting_column_changes(feed: DataFrame) -> DataFrame:
+    """Per posting column: how often an upsert changes it relative to the posting's previous upsert.
+
+    Copies of an event count once. Upserts are ordered per posting by
+    ``crawled_at``, then ``event_id``. ``compared`` counts upserts that have an
+    earlier upsert of the same posting; ``changed`` those among them whose
+    value differs from the previous upsert's (null differs from a value, two
+    nulls do not). One row per column, in file order.
+    """
+    ups = dedup_events(feed).where(F.col("op") == "upsert").select("posting_id", "crawled_at", "event_id", *POSTING_COLUMNS)
+    paired = with_previous(ups, "posting_id", ["crawled_at", "event_id"], POSTING_COLUMNS)
+    compared = paired.where(F.col("prev_posting_id").isNotNull())
+    counts = compared.agg(
+        F.count(F.lit(1)).alias("_compared"),
+        *[F.count_if(~F.col(c).eqNullSafe(F.col("prev_" + c))).alias(f"_c{i}") for i, c in enumerate(POSTING_COLUMNS)],
+    )
+    entries = [F.struct(F.lit(c).alias("column_name"), F.col(f"_c{i}").alias("changed")) for i, c in enumerate(POSTING_COLUMNS)]
+    return counts.select(F.inline(F.array(*entries)), F.col("_compared").alias("compared")).select(
+        "column_name", F.col("compared").cast("bigint"), F.col("changed").cast("bigint")
+    )

@@ -73,3 +73,29 @@ def with_position(
             out = out.withColumn(f"{c}_running", F.col(f"_seq_before_{i}") + F.sum(c).over(inside))
     drop = [_PART, _POS, "_seq_first", "_seq_before"] + [f"_seq_before_{i}" for i, _ in enumerate(running_sums)]
     return out.drop(*drop)
+
+
+def with_previous(df: DataFrame, key: str, order_by: Sequence[str], carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add, for each row, the ``carry`` columns of the row just before it with the same ``key``.
+
+    Rows are ordered by ``key`` and then ``order_by`` (which must make the
+    order total). The previous row's values appear as ``prefix + column``;
+    they are null for the first row of each key, and ``prefix + key`` is null
+    there too. The global sort is range-partitioned, so one key with a huge
+    number of rows spreads over many partitions: a window inside each
+    partition finds the previous row, and the first row of a partition takes
+    the last row of the nearest earlier partition (one row per partition,
+    broadcast).
+    """
+    cols = [key, *carry]
+    tagged = _tag_in_order(df, [F.col(key).asc(), *[F.col(c).asc() for c in order_by]])
+    row = F.struct(*[F.col(c).alias(c) for c in cols])
+    inside = Window.partitionBy(_PART).orderBy(_POS)
+    lasts = tagged.groupBy(_PART).agg(F.max_by(row, F.col(_POS)).alias("_seq_last"))
+    earlier = lasts.select(_PART, F.lag("_seq_last").over(Window.orderBy(_PART)).alias("_seq_boundary"))
+    out = tagged.withColumn("_seq_local", F.lag(row).over(inside)).join(F.broadcast(earlier), _PART, "left")
+    prev = F.coalesce(F.col("_seq_local"), F.col("_seq_boundary"))
+    same = prev[key] == F.col(key)
+    for c in cols:
+        out = out.withColumn(prefix + c, F.when(same, prev[c]))
+    return out.drop(_PART, _POS, "_seq_local", "_seq_boundary")

@@ -34,3 +34,8 @@ def posting_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:
 def skill_trend_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Skill tokens of newly crawled postings per week (Monday, UTC)."""
     return feed.skill_trend_weekly(read_feed(spark, source_dir))
+
+
+def posting_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which posting columns the crawler sees change between a posting's consecutive upserts."""
+    return feed.posting_column_changes(read_feed(spark, source_dir))

@@ -92,3 +92,33 @@ FROM e WHERE epoch_us(ingested_at) - epoch_us(crawled_at) > 86400000000
 GROUP BY ALL
 """
 )
+
+POSTING_COLUMN_CHANGES_SQL = (
+    _EVENTS
+    + """
+, l AS (
+  SELECT *, lag(Title) OVER w AS p_Title,
+         lag(Company) OVER w AS p_Company,
+         lag(Location) OVER w AS p_Location,
+         lag(Type) OVER w AS p_Type,
+         lag(Level) OVER w AS p_Level,
+         lag(YearsExp) OVER w AS p_YearsExp,
+         lag(Country) OVER w AS p_Country,
+         lag(Skills) OVER w AS p_Skills,
+         row_number() OVER w AS rn
+  FROM e WHERE op = 'upsert'
+  WINDOW w AS (PARTITION BY posting_id ORDER BY crawled_at, event_id))
+SELECT column_name, compared, changed FROM (
+  UNPIVOT (SELECT count(*) AS compared,
+         count(*) FILTER (WHERE Title IS DISTINCT FROM p_Title) AS Title,
+         count(*) FILTER (WHERE Company IS DISTINCT FROM p_Company) AS Company,
+         count(*) FILTER (WHERE Location IS DISTINCT FROM p_Location) AS Location,
+         count(*) FILTER (WHERE Type IS DISTINCT FROM p_Type) AS Type,
+         count(*) FILTER (WHERE Level IS DISTINCT FROM p_Level) AS Level,
+         count(*) FILTER (WHERE YearsExp IS DISTINCT FROM p_YearsExp) AS YearsExp,
+         count(*) FILTER (WHERE Country IS DISTINCT FROM p_Country) AS Country,
+         count(*) FILTER (WHERE Skills IS DISTINCT FROM p_Skills) AS Skills
+       FROM l WHERE rn > 1)
+  ON Title, Company, Location, Type, Level, YearsExp, Country, Skills INTO NAME column_name VALUE changed)
+"""
+)

@@ -187,3 +187,16 @@ def test_dense_label_index_split_equals_sorted_split(spark):
     general = sorted(clustering.exact_two_means(hist).collect(), key=lambda r: r["cluster"])
     assert [(r["size"], r["center"]) for r in dense] == [(r["size"], r["center"]) for r in general]
     assert dense[0]["wssse"] == pytest.approx(general[0]["wssse"], rel=1e-12)
+
+
+def test_previous_row_across_partitions_and_hot_keys(spark):
+    rng = random.Random(23)
+    rows = [(0 if rng.random() < 0.4 else rng.randint(1, 50), rng.randint(0, 10**6), i, f"v{rng.randint(0, 3)}") for i in range(2500)]
+    df = spark.createDataFrame(rows, "k long, t long, id long, v string").repartition(9)
+    from jobscope.operators.ordering import with_previous
+
+    got = {r["id"]: (r["prev_k"], r["prev_v"]) for r in with_previous(df, "k", ["t", "id"], ["v"]).collect()}
+    ordered = sorted(rows, key=lambda r: (r[0], r[1], r[2]))
+    for before, row in zip([None] + ordered[:-1], ordered):
+        want = (before[0], before[3]) if before is not None and before[0] == row[0] else (None, None)
+        assert got[row[2]] == want
