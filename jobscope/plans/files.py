@@ -46,3 +46,8 @@ def quarantine_bad_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def file_validation_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per posting file: header check and counts of good, bad and empty lines."""
     return posting_files.file_validation_report(read_lines(spark, source_dir))
+
+
+def file_drop_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per drop folder of posting files: files, good lines, bad lines by reason, empty lines."""
+    return posting_files.file_drop_summary(read_lines(spark, source_dir))

@@ -29,3 +29,15 @@ FROM c GROUP BY file_name
 )
 
 QUARANTINE_BAD_LINES_SQL = _CLASSIFIED + "SELECT file_name, line_no, line, reason FROM c WHERE kind = 'bad'"
+
+FILE_DROP_SUMMARY_SQL = (
+    _CLASSIFIED
+    + """
+SELECT regexp_extract(file_name, '^(.*)/[^/]*$', 1) AS "drop", count(DISTINCT file_name) AS files,
+       count(*) FILTER (WHERE kind = 'good') AS good_lines,
+       count(*) FILTER (WHERE reason = 'unbalanced_quote' AND kind = 'bad') AS unbalanced_quote_lines,
+       count(*) FILTER (WHERE reason = 'field_count' AND kind = 'bad') AS field_count_lines,
+       count(*) FILTER (WHERE kind = 'empty') AS empty_lines
+FROM c GROUP BY 1
+"""
+)

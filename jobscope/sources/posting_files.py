@@ -128,6 +128,19 @@ def file_validation_report(lines: DataFrame) -> DataFrame:
     )
 
 
+def file_drop_summary(lines: DataFrame) -> DataFrame:
+    """Per drop folder: ``files``, ``good_lines``, ``empty_lines``, and bad lines by reason."""
+    c = classify_lines(lines).withColumn("drop", drop_folder(F.col("file_name")))
+    kind, reason = F.col("kind"), F.col("reason")
+    return c.groupBy("drop").agg(
+        F.count_distinct("file_name").alias("files"),
+        F.count_if(kind == "good").alias("good_lines"),
+        F.count_if(reason == "unbalanced_quote").alias("unbalanced_quote_lines"),
+        F.count_if(reason == "field_count").alias("field_count_lines"),
+        F.count_if(kind == "empty").alias("empty_lines"),
+    )
+
+
 def drop_folder(file_name) -> F.Column:
     """The folder part of a file name (``drops/2026-01-02`` for ``drops/2026-01-02/a.csv``)."""
     return F.regexp_extract(file_name, r"^(.*)/[^/]*$", 1)

@@ -40,10 +40,6 @@ def _norm(v, digits: int):
     return v
 
 
-def _key(row):
-    return tuple((x is None, repr(type(x).__name__) if x is None else "", x if x is not None else 0) for x in row)
-
-
 def normalized(rows, digits: int = 9):
     out = [tuple(_norm(v, digits) for v in r) for r in rows]
     return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
