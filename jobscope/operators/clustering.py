@@ -7,10 +7,12 @@ its label dictionary: the histogram of (x = ``label_index``, w =
 * :func:`exact_two_means` finds the best split. In one dimension the optimal
   two clustering is a threshold; with running sums ``W = sum(w)`` and
   ``S = sum(w x)`` over the sorted histogram, the cost of cutting after a
-  value is ``sum(w x^2) - S_left^2 / W_left - S_right^2 / W_right``. The
-  running sums come from :func:`jobscope.operators.ordering.with_position`,
-  the best cut from a distributed top-1, and the reported centres, sizes and
-  cost from a final pass with exact (decimal) sums.
+  value is ``sum(w x^2) - S_left^2 / W_left - S_right^2 / W_right``. For a
+  label index (x = 0..D-1, dense) the running sums are computed in blocks of
+  consecutive x without any sort; for other histograms they come from
+  :func:`jobscope.operators.ordering.with_position`. The best cut is a
+  distributed top-1, and the reported centres, sizes and cost come from a
+  final pass that sums squared distances to the centres.
 * :func:`mllib_kmeans` fits ``pyspark.ml.clustering.KMeans`` (k-means||,
   seeded) on the weighted histogram. It may stop at a local optimum. The
   fitted centres are then polished with Lloyd steps on the histogram until
@@ -26,9 +28,6 @@ from pyspark.sql import functions as F
 from jobscope.operators.encoding import label_dictionaries, label_dictionary
 from jobscope.operators.ordering import with_position
 
-_DEC = "decimal(38,0)"
-
-
 def histogram(jobs: DataFrame, column: str) -> DataFrame:
     """``x`` (label index) and ``w`` (postings) for every label of ``column``."""
     d = label_dictionary(jobs, column)
@@ -36,24 +35,22 @@ def histogram(jobs: DataFrame, column: str) -> DataFrame:
 
 
 def _summarize(hist: DataFrame, threshold) -> DataFrame:
-    """Centre, size and cost of the groups ``x <= threshold`` (0) and ``x > threshold`` (1)."""
+    """Centre, size and cost of the groups ``x <= threshold`` (0) and ``x > threshold`` (1).
+
+    Centres come first; the cost is then summed as ``w (x - centre)^2``,
+    which stays accurate where ``sum(w x^2) - S^2 / W`` would cancel.
+    """
     grouped = hist.withColumn("cluster", F.when(F.col("x") <= threshold, 0).otherwise(1))
-    xd = F.col("x").cast(_DEC)
-    wd = F.col("w").cast(_DEC)
-    sums = grouped.groupBy("cluster").agg(
-        F.sum(wd).alias("W"),
-        F.sum(wd * xd).alias("S"),
-        F.sum(wd * xd * xd).alias("Q"),
+    centers = grouped.groupBy("cluster").agg(
+        F.sum("w").alias("size"), (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("center")
     )
-    center = F.col("S").cast("double") / F.col("W").cast("double")
-    # Q - S^2/W computed as (Q*W - S^2)/W with exact integers where they fit.
-    cost = (F.col("Q").cast("double") - F.col("S").cast("double") * center)
-    return sums.select(
-        F.col("cluster").cast("int"),
-        center.alias("center"),
-        F.col("W").cast("bigint").alias("size"),
-        F.greatest(cost, F.lit(0.0)).alias("cost"),
+    # Two rows at most.
+    costs = (
+        grouped.join(F.broadcast(centers), "cluster")
+        .groupBy("cluster", "center", "size")
+        .agg(F.sum(F.col("w") * (F.col("x") - F.col("center")) * (F.col("x") - F.col("center"))).alias("cost"))
     )
+    return costs.select(F.col("cluster").cast("int"), "center", F.col("size").cast("bigint"), "cost")
 
 
 _BLOCKS = 1024

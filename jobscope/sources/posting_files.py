@@ -19,6 +19,7 @@ the reader would give for it.
 
 from __future__ import annotations
 
+import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -73,6 +74,8 @@ def read_posting_files(spark: SparkSession, path: str) -> DataFrame:
         .select("value", _strip_scheme(F.col("_metadata.file_path")).alias("path"))
     )
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
+    if root == path and not path.startswith("/"):
+        root = os.path.abspath(path)  # a relative local path
     return lines_from_text(files, root)
 
 

@@ -200,3 +200,12 @@ def test_previous_row_across_partitions_and_hot_keys(spark):
     for before, row in zip([None] + ordered[:-1], ordered):
         want = (before[0], before[3]) if before is not None and before[0] == row[0] else (None, None)
         assert got[row[2]] == want
+
+
+def test_exact_two_means_with_fractional_values(spark):
+    points = [0.25, 0.5, 0.5, 4.75, 5.0]
+    hist = spark.createDataFrame([(x, n) for x, n in Counter(points).items()], "x double, w bigint")
+    got = sorted(clustering.exact_two_means(hist).collect(), key=lambda r: r["cluster"])
+    groups, cost = _brute_split(points)
+    assert [(r["center"], r["size"]) for r in got] == [(pytest.approx(c), n) for c, n in groups]
+    assert got[0]["wssse"] == pytest.approx(cost)
