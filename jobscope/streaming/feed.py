@@ -174,7 +174,7 @@ def start_live_postings_per_company(events: DataFrame, run: StreamRun, available
         "posting_id", F.unix_micros("crawled_at").alias("crawled_us"), "event_id", "op", F.col("Company").alias("value")
     )
     deltas = facts.groupBy("posting_id").applyInPandasWithState(
-        retractions.latest_value_deltas,
+        retractions.latest_value_deltas(),
         retractions.LATEST_DELTAS,
         retractions.LATEST_STATE,
         "append",
@@ -189,7 +189,7 @@ def start_daily_new_postings(events: DataFrame, run: StreamRun, available_now: b
 
     facts = events.where(F.col("op") == "upsert").select("posting_id", F.unix_micros("crawled_at").alias("crawled_us"))
     deltas = facts.groupBy("posting_id").applyInPandasWithState(
-        retractions.first_seen_deltas,
+        retractions.first_seen_deltas(),
         retractions.FIRST_SEEN_DELTAS,
         retractions.FIRST_SEEN_STATE,
         "append",

@@ -32,13 +32,13 @@ def _deltas(fn, state, batches):
 
 def test_company_moves_deletes_and_late_events():
     s = FakeState()
-    assert _deltas(latest_value_deltas, s, _events((10, 1, "upsert", "A"))) == [("A", 1)]
-    assert _deltas(latest_value_deltas, s, _events((20, 2, "upsert", "B"), (15, 3, "upsert", "C"))) == [("A", -1), ("B", 1)]
+    assert _deltas(latest_value_deltas(), s, _events((10, 1, "upsert", "A"))) == [("A", 1)]
+    assert _deltas(latest_value_deltas(), s, _events((20, 2, "upsert", "B"), (15, 3, "upsert", "C"))) == [("A", -1), ("B", 1)]
     # A late, older event and a copy of the deciding one change nothing.
-    assert _deltas(latest_value_deltas, s, _events((12, 4, "upsert", "D"), (20, 2, "upsert", "B"))) == []
-    assert _deltas(latest_value_deltas, s, _events((30, 5, "delete", None))) == [("B", -1)]
-    assert _deltas(latest_value_deltas, s, _events((40, 6, "upsert", None))) == []
-    assert _deltas(latest_value_deltas, s, _events((40, 7, "upsert", "E"))) == [("E", 1)]
+    assert _deltas(latest_value_deltas(), s, _events((12, 4, "upsert", "D"), (20, 2, "upsert", "B"))) == []
+    assert _deltas(latest_value_deltas(), s, _events((30, 5, "delete", None))) == [("B", -1)]
+    assert _deltas(latest_value_deltas(), s, _events((40, 6, "upsert", None))) == []
+    assert _deltas(latest_value_deltas(), s, _events((40, 7, "upsert", "E"))) == [("E", 1)]
 
 
 def test_first_seen_day_moves_earlier_only():
@@ -49,6 +49,6 @@ def test_first_seen_day_moves_earlier_only():
     def batch(*us):
         return [pd.DataFrame({"crawled_us": list(us)})]
 
-    assert _deltas(first_seen_deltas, s, batch(day(3), day(4))) == [(3, 1)]
-    assert _deltas(first_seen_deltas, s, batch(day(5))) == []
-    assert _deltas(first_seen_deltas, s, batch(day(1))) == [(1, 1), (3, -1)]
+    assert _deltas(first_seen_deltas(), s, batch(day(3), day(4))) == [(3, 1)]
+    assert _deltas(first_seen_deltas(), s, batch(day(5))) == []
+    assert _deltas(first_seen_deltas(), s, batch(day(1))) == [(1, 1), (3, -1)]
