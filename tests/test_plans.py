@@ -34,3 +34,25 @@ def test_no_python_in_the_plans(spark, data_dir):
 def test_projection_prunes_columns(spark, data_dir):
     plan = _plan(postings.project_columns(spark, f"{data_dir}/sf0.001"))
     assert "ReadSchema: struct<Title:string,Company:string,Location:string>" in plan
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_dir):
+    source = f"{data_dir}/odd"
+    jobs = (
+        postings.jobs_per_title,
+        postings.label_dictionaries,
+        postings.kmeans_report,
+        postings.skill_pair_counts,
+        postings.top_skills_per_company,
+    )
+    baseline = {job.__name__: sorted(job(spark, source).collect()) for job in jobs}
+    before = {k: spark.conf.get(k) for k in ("spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled")}
+    try:
+        for partitions, adaptive in (("3", "false"), ("29", "true")):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+            for job in jobs:
+                assert sorted(job(spark, source).collect()) == baseline[job.__name__], (job.__name__, partitions)
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
