@@ -8,11 +8,14 @@ rewrites the same rows and nothing is double-counted:
 
 * small results (one row per token, hour or day) come from complete-mode
   aggregates and overwrite their table;
-* per-posting results write only what a micro-batch changed, into the
-  batch's own ``batch_id`` partition (dynamic partition overwrite): the
-  changed postings' latest events for the current-postings table, and
-  per-group deltas (+1 / -1) for counts that follow postings between groups
-  (:mod:`jobscope.streaming.retractions`). Readers merge the partitions.
+* the current-postings table writes only what a micro-batch changed (the
+  changed postings' latest events) into the batch's own ``batch_id``
+  partition (dynamic partition overwrite); readers merge the partitions;
+* counts that follow postings between groups (live postings per company,
+  new postings per day) either recount a complete-mode per-posting
+  aggregate, or -- ``method="retractions"`` -- emit per-group deltas (+1 /
+  -1) from per-posting state (:mod:`jobscope.streaming.retractions`) into
+  per-batch partitions that readers sum.
 
 Redelivered copies are removed with ``dropDuplicatesWithinWatermark`` on
 ``event_id`` under a watermark on ``ingested_at`` (arrival time, which grows
@@ -166,8 +169,48 @@ def start_current_postings(events: DataFrame, run: StreamRun, available_now: boo
     return _run(latest_versions_query(events), run, _changes_sink(run.table), available_now, "update")
 
 
-def start_live_postings_per_company(events: DataFrame, run: StreamRun, available_now: bool = True):
-    """Keep live postings per company up to date; read with :func:`read_live_postings_per_company`."""
+def _live_per_company_sink(table: str):
+    """Complete mode: count live postings per company over every posting's latest event."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        live = feed_ops.current_postings(batch).where(F.col("Company").isNotNull())
+        counts = live.groupBy(F.col("Company").alias("value")).agg(F.count(F.lit(1)).alias("delta"))
+        counts.withColumn("batch_id", F.lit(0)).write.mode("overwrite").parquet(table)
+
+    return write
+
+
+def _daily_new_sink(table: str):
+    """Complete mode: count postings per UTC day of their first-seen time."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        days = F.floor(F.unix_micros("first_seen") / F.lit(feed_ops._US_PER_DAY)).cast("int")
+        counts = batch.groupBy(days.alias("day")).agg(F.count(F.lit(1)).alias("delta"))
+        counts.withColumn("batch_id", F.lit(0)).write.mode("overwrite").parquet(table)
+
+    return write
+
+
+METHODS = ("complete", "retractions")
+
+
+def start_live_postings_per_company(
+    events: DataFrame, run: StreamRun, available_now: bool = True, method: str = "complete"
+):
+    """Keep live postings per company up to date; read with :func:`read_live_postings_per_company`.
+
+    ``method="complete"``: a JVM aggregate keeps each posting's latest event
+    and every micro-batch recounts all postings -- the fastest way through a
+    backfill of the whole feed, but each trigger rescans the full state.
+    ``method="retractions"``: per-posting state in ``applyInPandasWithState``
+    emits +1/-1 only for postings that changed, so a trigger costs what it
+    changed (plus Python's per-posting overhead) -- the choice for a
+    long-running stream with small triggers.
+    """
+    if method == "complete":
+        return _run(latest_versions_query(events), run, _live_per_company_sink(run.table), available_now)
+    if method != "retractions":
+        raise ValueError(f"method must be one of {METHODS}")
     from jobscope.streaming import retractions
 
     facts = events.where(F.col("op").isin(*feed_ops.OPS)).select(
@@ -183,8 +226,15 @@ def start_live_postings_per_company(events: DataFrame, run: StreamRun, available
     return _run(deltas, run, _deltas_sink(run.table, "value"), available_now, "append")
 
 
-def start_daily_new_postings(events: DataFrame, run: StreamRun, available_now: bool = True):
-    """Keep new postings per UTC day of first crawl up to date; read with :func:`read_daily_new_postings`."""
+def start_daily_new_postings(events: DataFrame, run: StreamRun, available_now: bool = True, method: str = "complete"):
+    """Keep new postings per UTC day of first crawl up to date; read with :func:`read_daily_new_postings`.
+
+    ``method`` as for :func:`start_live_postings_per_company`.
+    """
+    if method == "complete":
+        return _run(first_seen_query(events), run, _daily_new_sink(run.table), available_now)
+    if method != "retractions":
+        raise ValueError(f"method must be one of {METHODS}")
     from jobscope.streaming import retractions
 
     facts = events.where(F.col("op") == "upsert").select("posting_id", F.unix_micros("crawled_at").alias("crawled_us"))
@@ -225,12 +275,12 @@ def _counts(spark: SparkSession, table: str, key_schema: str, key, name: str, co
 
 
 def read_live_postings_per_company(spark: SparkSession, table: str) -> DataFrame:
-    """``Company``, ``live_postings``: sums of the per-batch deltas."""
+    """``Company``, ``live_postings``: sums of the per-batch deltas (or the one complete count)."""
     return _counts(spark, table, "value string", F.col("value"), "Company", "live_postings")
 
 
 def read_daily_new_postings(spark: SparkSession, table: str) -> DataFrame:
-    """``day``, ``new_postings``: sums of the per-batch deltas."""
+    """``day``, ``new_postings``: sums of the per-batch deltas (or the one complete count)."""
     return _counts(spark, table, "day int", F.date_from_unix_date("day"), "day", "new_postings")
 
 

@@ -46,6 +46,18 @@ STREAMS = [
         feed_sql.STREAM_LIVE_POSTINGS_PER_COMPANY_SQL,
     ),
     ("daily_new", feed_stream.start_daily_new_postings, feed_stream.read_daily_new_postings, feed_sql.STREAM_DAILY_NEW_POSTINGS_SQL),
+    (
+        "live_per_company_retractions",
+        lambda events, run, available_now=True: feed_stream.start_live_postings_per_company(events, run, available_now, "retractions"),
+        feed_stream.read_live_postings_per_company,
+        feed_sql.STREAM_LIVE_POSTINGS_PER_COMPANY_SQL,
+    ),
+    (
+        "daily_new_retractions",
+        lambda events, run, available_now=True: feed_stream.start_daily_new_postings(events, run, available_now, "retractions"),
+        feed_stream.read_daily_new_postings,
+        feed_sql.STREAM_DAILY_NEW_POSTINGS_SQL,
+    ),
     (
         "hourly",
         feed_stream.start_hourly_event_counts,
