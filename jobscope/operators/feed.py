@@ -19,7 +19,7 @@ from jobscope.schema import POSTING_COLUMNS
 
 OPS = ("upsert", "delete")
 
-_US_PER_DAY = 86_400_000_000
+US_PER_DAY = 86_400_000_000
 
 
 def dedup_events(feed: DataFrame) -> DataFrame:
@@ -27,7 +27,8 @@ def dedup_events(feed: DataFrame) -> DataFrame:
     return feed.dropDuplicates(["event_id"])
 
 
-def _version(df: DataFrame):
+def _version():
+    """An event as a struct ordered by crawl time, then event id."""
     return F.struct(
         F.col("crawled_at"),
         F.col("event_id"),
@@ -45,7 +46,7 @@ def latest_events(events: DataFrame) -> DataFrame:
     and posting columns.
     """
     valid = events.where(F.col("op").isin(*OPS))
-    return valid.groupBy("posting_id").agg(F.max(_version(valid)).alias("v")).select("posting_id", "v.*")
+    return valid.groupBy("posting_id").agg(F.max(_version()).alias("v")).select("posting_id", "v.*")
 
 
 def merge_events(state: DataFrame | None, events: DataFrame) -> DataFrame:
@@ -65,19 +66,19 @@ def current_postings(state: DataFrame) -> DataFrame:
 
 def utc_date(ts) -> F.Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(_US_PER_DAY)).cast("int"))
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(US_PER_DAY)).cast("int"))
 
 
 def utc_week_start(ts) -> F.Column:
     """Monday (UTC) of the week holding a timestamp. 1970-01-01 was a Thursday."""
-    day = F.floor(F.unix_micros(ts) / F.lit(_US_PER_DAY)).cast("int")
+    day = F.floor(F.unix_micros(ts) / F.lit(US_PER_DAY)).cast("int")
     return F.date_from_unix_date(day - F.pmod(day + 3, F.lit(7)))
 
 
 def first_upserts(feed: DataFrame) -> DataFrame:
     """Each posting's first upsert (least ``crawled_at``, then ``event_id``): its columns."""
     ups = feed.where(F.col("op") == "upsert")
-    return ups.groupBy("posting_id").agg(F.min(_version(ups)).alias("v")).select("posting_id", "v.*")
+    return ups.groupBy("posting_id").agg(F.min(_version()).alias("v")).select("posting_id", "v.*")
 
 
 def posting_lifetimes(feed: DataFrame) -> DataFrame:
@@ -102,7 +103,7 @@ def posting_lifetimes(feed: DataFrame) -> DataFrame:
     out = opened.join(closing, "posting_id", "left")
     opened_at = F.col("o.crawled_at")
     closed_at = F.col("c.crawled_at")
-    days = (F.unix_micros(closed_at) - F.unix_micros(opened_at)) / F.lit(float(_US_PER_DAY))
+    days = (F.unix_micros(closed_at) - F.unix_micros(opened_at)) / F.lit(float(US_PER_DAY))
     return out.select(
         "posting_id",
         opened_at.alias("opened_at"),

@@ -2,8 +2,9 @@
 
 Each job watches ``<source_dir>/posting_feed.parquet`` with the file source,
 processes everything available (``availableNow``), and returns its result
-table as read back (merged, for the tables written per micro-batch). Every call uses a fresh checkpoint and table folder under
-the session's checkpoint folder; a long-running deployment passes a fixed
+table as read back (merged, for tables written per micro-batch). Every call
+uses a fresh checkpoint and table folder under the session's checkpoint
+folder; a long-running deployment passes a fixed
 :class:`jobscope.streaming.feed.StreamRun` to the ``start_*`` functions
 instead and keeps the query running.
 """
@@ -14,19 +15,14 @@ import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.schema import FEED_SCHEMA
 from jobscope.session import fresh_dir
 from jobscope.streaming import feed as feed_stream
 
-_EMPTY = {
+# Schemas of the complete-mode result tables.
+_SCHEMAS = {
     "stream_skill_counts": "Skill string, Count_of_skill bigint",
     "stream_hourly_event_counts": "window_start timestamp, window_end timestamp, op string, events bigint",
     "stream_late_events": "arrival_day date, late_events bigint, max_lateness_hours double",
-    "stream_upsert_current_postings": "posting_id bigint, "
-    + ", ".join(f"{f.name} string" for f in FEED_SCHEMA.fields[5:])
-    + ", updated_at timestamp",
-    "stream_live_postings_per_company": "Company string, live_postings bigint",
-    "stream_daily_new_postings": "day date, new_postings bigint",
 }
 
 
@@ -46,7 +42,7 @@ def _run_to_end(spark: SparkSession, source_dir: str, name: str, start, read=Non
         raise query.exception()
     if read is not None:
         return read(spark, run.table)
-    return feed_stream.read_table(spark, run.table, _EMPTY[name])
+    return feed_stream.read_table(spark, run.table, _SCHEMAS[name])
 
 
 def stream_skill_counts(spark: SparkSession, source_dir: str) -> DataFrame:

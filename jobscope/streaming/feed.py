@@ -184,7 +184,7 @@ def _daily_new_sink(table: str):
     """Complete mode: count postings per UTC day of their first-seen time."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        days = F.floor(F.unix_micros("first_seen") / F.lit(feed_ops._US_PER_DAY)).cast("int")
+        days = F.floor(F.unix_micros("first_seen") / F.lit(feed_ops.US_PER_DAY)).cast("int")
         counts = batch.groupBy(days.alias("day")).agg(F.count(F.lit(1)).alias("delta"))
         counts.withColumn("batch_id", F.lit(0)).write.mode("overwrite").parquet(table)
 
