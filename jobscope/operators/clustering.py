@@ -42,15 +42,17 @@ def _summarize(hist: DataFrame, threshold) -> DataFrame:
     """
     grouped = hist.withColumn("cluster", F.when(F.col("x") <= threshold, 0).otherwise(1))
     centers = grouped.groupBy("cluster").agg(
-        F.sum("w").alias("size"), (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("center")
+        F.sum("w").alias("size"),
+        (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("center"),
+        F.max("x").alias("upper"),
     )
     # Two rows at most.
     costs = (
         grouped.join(F.broadcast(centers), "cluster")
-        .groupBy("cluster", "center", "size")
+        .groupBy("cluster", "center", "size", "upper")
         .agg(F.sum(F.col("w") * (F.col("x") - F.col("center")) * (F.col("x") - F.col("center"))).alias("cost"))
     )
-    return costs.select(F.col("cluster").cast("int"), "center", F.col("size").cast("bigint"), "cost")
+    return costs.select(F.col("cluster").cast("int"), "center", F.col("size").cast("bigint"), "upper", "cost")
 
 
 _BLOCKS = 1024
@@ -85,7 +87,10 @@ def _dense_running_sums(hist: DataFrame) -> DataFrame:
 
 
 def exact_two_means(hist: DataFrame, dense: bool = False) -> DataFrame:
-    """``cluster``, ``center``, ``size``, ``wssse`` of the best threshold split of a weighted histogram.
+    """``cluster``, ``center``, ``size``, ``upper``, ``wssse`` of the best threshold split of a weighted histogram.
+
+    ``upper`` is the largest x of the cluster, so a value belongs to the first
+    cluster whose ``upper`` is at least the value.
 
     ``dense`` says that ``x`` takes exactly the values 0..D-1 once each (a
     label index), which allows running sums without a global sort. On equal
@@ -114,7 +119,7 @@ def exact_two_means(hist: DataFrame, dense: bool = False) -> DataFrame:
     else:
         threshold = float("inf")
     parts = _summarize(hist, F.lit(threshold))
-    return parts.select("cluster", "center", "size", parts.select(F.sum("cost")).scalar().alias("wssse"))
+    return parts.select("cluster", "center", "size", "upper", parts.select(F.sum("cost")).scalar().alias("wssse"))
 
 
 def mllib_kmeans(hist: DataFrame, k: int = 2, seed: int = 1, max_polish: int = 20) -> DataFrame:
@@ -183,3 +188,25 @@ def kmeans_report(jobs: DataFrame, features: dict[str, str] | None = None) -> Da
     return best_splits(jobs, features).select(
         "feature", "cluster", "center", "wssse", format_cost(F.col("wssse")).alias("wssse_text")
     )
+
+
+def title_clusters(jobs: DataFrame) -> DataFrame:
+    """One row per distinct title: ``Title``, ``title_index``, ``postings``, ``cluster``, ``center``.
+
+    Shows which titles fall on either side of the best split of the title
+    index: the frequent titles and the long tail.
+    """
+    titles = label_dictionaries(jobs, {"title": "Title"})
+    hist = titles.select(F.col("label_index").alias("x"), F.col("label_count").alias("w"))
+    split = exact_two_means(hist, dense=True)
+    # At most two rows: the clusters and their upper bounds.
+    low_upper = split.where(F.col("cluster") == 0).select("upper").scalar()
+    cluster = F.when(F.col("label_index") <= low_upper, F.lit(0)).otherwise(F.lit(1))
+    members = titles.withColumn("cluster", cluster)
+    return members.join(F.broadcast(split.select("cluster", "center")), "cluster").select(
+        F.col("label").alias("Title"),
+        F.col("label_index").alias("title_index"),
+        F.col("label_count").alias("postings"),
+        "cluster",
+        "center",
+    )

@@ -271,6 +271,11 @@ def kmeans_centers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _best_splits(spark, source_dir).select("feature", "cluster", "center", "size")
 
 
+def title_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each distinct title with its index, postings, and cluster and centre of the best split."""
+    return clustering.title_clusters(_jobs(spark, source_dir))
+
+
 def kmeans_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost, formatted cost and centres of the best split per feature."""
     return clustering.kmeans_report(_jobs(spark, source_dir))

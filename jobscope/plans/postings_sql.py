@@ -288,12 +288,12 @@ SELECT * FROM (
   cut AS (SELECT coalesce((SELECT x FROM r WHERE wl < wt
                            ORDER BY sl * sl / wl + (st - sl) * (st - sl) / (wt - wl) DESC, x LIMIT 1), 'inf'::DOUBLE) AS t),
   g AS (SELECT CASE WHEN x <= (SELECT t FROM cut) THEN 0 ELSE 1 END AS cluster,
-               sum(w) AS size, sum(w * x) / sum(w) AS center FROM r GROUP BY 1),
-  c AS (SELECT g.cluster, g.center, g.size, sum(r.w * (r.x - g.center) * (r.x - g.center)) AS cost
+               sum(w) AS size, sum(w * x) / sum(w) AS center, max(x) AS upper FROM r GROUP BY 1),
+  c AS (SELECT g.cluster, g.center, g.size, g.upper, sum(r.w * (r.x - g.center) * (r.x - g.center)) AS cost
         FROM r JOIN g ON (CASE WHEN r.x <= (SELECT t FROM cut) THEN 0 ELSE 1 END) = g.cluster
         GROUP BY ALL)
   SELECT '{feature}' AS feature, CAST(cluster AS INTEGER) AS cluster, center, CAST(size AS BIGINT) AS size,
-         sum(cost) OVER () AS wssse FROM c)
+         upper, sum(cost) OVER () AS wssse FROM c)
 """
 
 
@@ -321,3 +321,14 @@ SELECT company_key, Company, postings, variants FROM (
 WHERE variants > 1
 """
 )
+
+TITLE_CLUSTERS_SQL = (
+    _CLEANED
+    + f"""
+, splits AS ({_best_split('title', 'Title')}),
+  t AS ({_dictionary("Title")})
+SELECT t.label AS Title, t.label_index AS title_index, t.label_count AS postings, s.cluster, s.center
+FROM t JOIN splits s
+  ON s.cluster = CASE WHEN t.label_index <= (SELECT upper FROM splits WHERE cluster = 0) THEN 0 ELSE 1 END
+"""
+)
