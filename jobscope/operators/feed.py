@@ -139,3 +139,15 @@ def posting_column_changes(feed: DataFrame) -> DataFrame:
     return counts.select(F.inline(F.array(*entries)), F.col("_compared").alias("compared")).select(
         "column_name", F.col("compared").cast("bigint"), F.col("changed").cast("bigint")
     )
+
+
+def company_weekly_new_postings(feed: DataFrame) -> DataFrame:
+    """``week_start``, ``Company``, ``new_postings``: postings first crawled that week, by their first upsert's company.
+
+    The first upsert of a posting is its least (``crawled_at``, ``event_id``);
+    postings whose first upsert has no company are left out.
+    """
+    first = first_upserts(feed).where(F.col("Company").isNotNull())
+    return first.groupBy(utc_week_start(F.col("crawled_at")).alias("week_start"), "Company").agg(
+        F.count(F.lit(1)).alias("new_postings")
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.functions.text import normalize_skill, skill_tokens
+from jobscope.functions.text import normalize_skill, skill_tokens, years_exp_min
 from jobscope.operators.ranking import frequency, sort_by_count
 
 
@@ -72,3 +72,21 @@ def skill_pair_counts(jobs: DataFrame) -> DataFrame:
     later = F.slice(F.col("tokens"), F.col("i") + 2, F.size("tokens"))
     pairs = firsts.where(F.col("i") < F.size("tokens") - 1).select("weight", "skill_a", F.explode(later).alias("skill_b"))
     return pairs.groupBy("skill_a", "skill_b").agg(F.sum("weight").cast("bigint").alias("postings"))
+
+
+def years_bracket(years) -> F.Column:
+    """Bracket of a minimum-years value: 'unparsed', 'negative', '0-1', '2-4', '5-9' or '10+'."""
+    return (
+        F.when(years.isNull(), F.lit("unparsed"))
+        .when(years < 0, F.lit("negative"))
+        .when(years <= 1, F.lit("0-1"))
+        .when(years <= 4, F.lit("2-4"))
+        .when(years <= 9, F.lit("5-9"))
+        .otherwise(F.lit("10+"))
+    )
+
+
+def skills_by_experience(jobs: DataFrame) -> DataFrame:
+    """``years_bracket``, ``Skill``, ``Count_of_skill``: token counts per minimum-years bracket."""
+    bracketed = jobs.withColumn("years_bracket", years_bracket(years_exp_min("YearsExp")))
+    return skills_per_group(bracketed, "years_bracket")

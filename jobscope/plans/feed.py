@@ -39,3 +39,8 @@ def skill_trend_weekly(spark: SparkSession, source_dir: str) -> DataFrame:
 def posting_column_changes(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which posting columns the crawler sees change between a posting's consecutive upserts."""
     return feed.posting_column_changes(read_feed(spark, source_dir))
+
+
+def company_weekly_new_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New postings per company and week of first crawl: hiring trends from the feed."""
+    return feed.company_weekly_new_postings(read_feed(spark, source_dir))

@@ -122,3 +122,15 @@ SELECT column_name, compared, changed FROM (
   ON Title, Company, Location, Type, Level, YearsExp, Country, Skills INTO NAME column_name VALUE changed)
 """
 )
+
+COMPANY_WEEKLY_NEW_POSTINGS_SQL = (
+    _EVENTS
+    + """
+, f AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY posting_id ORDER BY crawled_at, event_id) AS rn FROM e WHERE op = 'upsert')
+  WHERE rn = 1 AND Company IS NOT NULL)
+SELECT CAST(date_trunc('week', timezone('UTC', crawled_at)) AS DATE) AS week_start, Company, count(*) AS new_postings
+FROM f GROUP BY ALL
+"""
+)

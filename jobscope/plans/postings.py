@@ -188,6 +188,11 @@ def skill_pair_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return skills.skill_pair_counts(_jobs(spark, source_dir))
 
 
+def skills_by_experience(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Skill token counts per minimum-years bracket of the cleaned postings."""
+    return skills.skills_by_experience(_jobs(spark, source_dir))
+
+
 # Experience.
 
 

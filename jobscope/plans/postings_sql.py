@@ -332,3 +332,15 @@ FROM t JOIN splits s
   ON s.cluster = CASE WHEN t.label_index <= (SELECT upper FROM splits WHERE cluster = 0) THEN 0 ELSE 1 END
 """
 )
+
+SKILLS_BY_EXPERIENCE_SQL = (
+    _CLEANED
+    + _TOKENS
+    + f"""
+SELECT years_bracket, Skill, count(*) AS Count_of_skill FROM (
+  SELECT Skill, CASE WHEN y IS NULL THEN 'unparsed' WHEN y < 0 THEN 'negative' WHEN y <= 1 THEN '0-1'
+                     WHEN y <= 4 THEN '2-4' WHEN y <= 9 THEN '5-9' ELSE '10+' END AS years_bracket
+  FROM (SELECT Skill, {_YEARS_MIN} AS y FROM tokens))
+GROUP BY ALL
+"""
+)
