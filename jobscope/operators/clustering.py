@@ -29,60 +29,114 @@ from jobscope.operators.encoding import label_dictionaries, label_dictionary
 from jobscope.operators.ordering import with_position
 
 def histogram(jobs: DataFrame, column: str) -> DataFrame:
-    """``x`` (label index) and ``w`` (postings) for every label of ``column``."""
+    """``x`` (label index) and ``w`` (postings) for every label of ``column``, materialized once."""
     d = label_dictionary(jobs, column)
-    return d.select(F.col("label_index").alias("x"), F.col("label_count").alias("w"))
+    return d.select(F.col("label_index").alias("x"), F.col("label_count").alias("w")).checkpoint(eager=True)
 
 
-def _summarize(hist: DataFrame, threshold) -> DataFrame:
-    """Centre, size and cost of the groups ``x <= threshold`` (0) and ``x > threshold`` (1).
+_BLOCKS = 1024
+_ONE = "_one"
+
+
+def _summaries(points: DataFrame, thresholds: dict) -> list:
+    """Centre, size, largest x and cost of the groups ``x <= t`` (0) and ``x > t`` (1) per feature.
 
     Centres come first; the cost is then summed as ``w (x - centre)^2``,
-    which stays accurate where ``sum(w x^2) - S^2 / W`` would cancel.
+    which stays accurate where ``sum(w x^2) - S^2 / W`` would cancel. At most
+    two rows per feature are collected.
     """
-    grouped = hist.withColumn("cluster", F.when(F.col("x") <= threshold, 0).otherwise(1))
-    centers = grouped.groupBy("cluster").agg(
+    limit = F.lit(float("inf"))
+    for feature, t in thresholds.items():
+        limit = F.when(F.col("feature") == F.lit(feature), F.lit(float(t))).otherwise(limit)
+    grouped = points.withColumn("cluster", F.when(F.col("x") <= limit, 0).otherwise(1))
+    centers = grouped.groupBy("feature", "cluster").agg(
         F.sum("w").alias("size"),
         (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("center"),
         F.max("x").alias("upper"),
     )
-    # Two rows at most.
+    # Two rows per feature.
     costs = (
-        grouped.join(F.broadcast(centers), "cluster")
-        .groupBy("cluster", "center", "size", "upper")
+        grouped.join(F.broadcast(centers), ["feature", "cluster"])
+        .groupBy("feature", "cluster", "center", "size", "upper")
         .agg(F.sum(F.col("w") * (F.col("x") - F.col("center")) * (F.col("x") - F.col("center"))).alias("cost"))
     )
-    return costs.select(F.col("cluster").cast("int"), "center", F.col("size").cast("bigint"), "upper", "cost")
+    return costs.collect()
 
 
-_BLOCKS = 1024
-
-
-def _dense_running_sums(hist: DataFrame) -> DataFrame:
-    """Inclusive running sums ``w_running`` and ``wx_running`` over ``x`` = 0, 1, ..., D-1.
+def _dense_running_sums(points: DataFrame) -> DataFrame:
+    """Inclusive running sums ``w_running`` and ``wx_running`` over ``x`` = 0, 1, ..., D-1 of each feature.
 
     The values are dense integers, so rows fall into about ``_BLOCKS`` blocks
-    of equal size by ``floor(x / B)`` without sorting or sampling: block
-    totals (one row per block) give each block's offset, and a window inside
-    each block adds the rest.
+    of equal size per feature by ``floor(x / B)`` without sorting or
+    sampling: block totals (one row per block) give each block's offset, and a
+    window inside each block adds the rest. Per-feature totals ``_tw`` (of
+    w) and ``_ts`` (of w x) are added as well.
     """
-    size = hist.select(F.count(F.lit(1))).scalar()
-    width = F.greatest(F.lit(1), F.ceil(size / F.lit(_BLOCKS)))
-    blocked = hist.withColumn("wx", F.col("w") * F.col("x")).withColumn("_block", F.floor(F.col("x") / width))
-    totals = blocked.groupBy("_block").agg(F.sum("w").alias("_bw"), F.sum("wx").alias("_bwx"))
-    earlier = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    per_feature = points.groupBy("feature").agg(
+        F.count(F.lit(1)).alias("_d"), F.sum("w").alias("_tw"), F.sum(F.col("w") * F.col("x")).alias("_ts")
+    )
+    width = F.greatest(F.lit(1), F.ceil(F.col("_d") / F.lit(_BLOCKS)))
+    # One row per feature.
+    blocked = (
+        points.join(F.broadcast(per_feature), "feature")
+        .withColumn("wx", F.col("w") * F.col("x"))
+        .withColumn("_block", F.floor(F.col("x") / width))
+    )
+    totals = blocked.groupBy("feature", "_block").agg(F.sum("w").alias("_bw"), F.sum("wx").alias("_bwx"))
+    earlier = Window.partitionBy("feature").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
+        "feature",
         "_block",
         F.coalesce(F.sum("_bw").over(earlier), F.lit(0)).alias("_ow"),
         F.coalesce(F.sum("_bwx").over(earlier), F.lit(0.0)).alias("_owx"),
     )
-    inside = Window.partitionBy("_block").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
-    # At most _BLOCKS + 1 rows are broadcast.
+    inside = Window.partitionBy("feature", "_block").orderBy("x").rowsBetween(Window.unboundedPreceding, 0)
+    # At most _BLOCKS + 1 rows per feature are broadcast.
     return (
-        blocked.join(F.broadcast(offsets), "_block")
+        blocked.join(F.broadcast(offsets), ["feature", "_block"])
         .withColumn("w_running", F.col("_ow") + F.sum("w").over(inside))
         .withColumn("wx_running", F.col("_owx") + F.sum("wx").over(inside))
-        .drop("_block", "_ow", "_owx")
+        .drop("_block", "_ow", "_owx", "_d")
+    )
+
+
+def _sorted_running_sums(points: DataFrame) -> DataFrame:
+    """The same running sums for arbitrary x of one feature, through a global numbering."""
+    totals = points.groupBy("feature").agg(F.sum("w").alias("_tw"), F.sum(F.col("w") * F.col("x")).alias("_ts"))
+    ordered = with_position(points.withColumn("wx", F.col("w") * F.col("x")), [F.col("x").asc()], running_sums=("w", "wx"))
+    # One row per feature.
+    return ordered.join(F.broadcast(totals), "feature")
+
+
+def two_means_splits(points: DataFrame, dense: bool = True) -> DataFrame:
+    """Best threshold split of the weighted points of every feature at once.
+
+    Input: ``feature``, ``x``, ``w``. Output per feature and group:
+    ``feature``, ``cluster``, ``center``, ``size``, ``upper`` (the largest x
+    of the group) and ``wssse`` (the feature's total cost). The best cut of
+    each feature is a ``max_by`` aggregate over the candidate cuts (largest
+    between-group term, then the lowest x), so no feature's rows meet in one
+    window partition.
+    """
+    running = _dense_running_sums(points) if dense else _sorted_running_sums(points)
+    wl = F.col("w_running").cast("double")
+    sl = F.col("wx_running").cast("double")
+    wr = F.col("_tw").cast("double") - wl
+    sr = F.col("_ts").cast("double") - sl
+    # Between-group term; the threshold maximising it minimises the cost.
+    gain = sl * sl / wl + sr * sr / wr
+    cuts = running.where(F.col("w_running") < F.col("_tw"))
+    best = cuts.groupBy("feature").agg(F.max_by("x", F.struct(gain, -F.col("x"))).alias("t")).collect()
+    thresholds = {r["feature"]: r["t"] for r in best}
+    parts = _summaries(points, thresholds)
+    cost = {}
+    for r in parts:
+        cost[r["feature"]] = cost.get(r["feature"], 0.0) + float(r["cost"])
+    rows = [
+        (r["feature"], r["cluster"], float(r["center"]), r["size"], float(r["upper"]), cost[r["feature"]]) for r in parts
+    ]
+    return points.sparkSession.createDataFrame(
+        rows, "feature string, cluster int, center double, size bigint, upper double, wssse double"
     )
 
 
@@ -97,29 +151,11 @@ def exact_two_means(hist: DataFrame, dense: bool = False) -> DataFrame:
     cost the lowest threshold wins. With one distinct x there is one row,
     cluster 0, cost 0. Raises ``ValueError`` on an empty histogram.
     """
-    if dense:
-        ordered = _dense_running_sums(hist)
-    else:
-        ordered = with_position(hist.withColumn("wx", F.col("w") * F.col("x")), [F.col("x").asc()], running_sums=("w", "wx"))
-    # Totals over the histogram as scalar subqueries, evaluated once.
-    total_w = hist.select(F.sum("w")).scalar()
-    total_s = hist.select(F.sum(F.col("w") * F.col("x"))).scalar()
-    wl = F.col("w_running").cast("double")
-    sl = F.col("wx_running").cast("double")
-    wr = total_w.cast("double") - wl
-    sr = total_s.cast("double") - sl
-    # Between-group term; the threshold maximising it minimises the cost.
-    gain = sl * sl / wl + sr * sr / wr
-    cuts = ordered.where(F.col("w_running") < total_w)
-    best = cuts.select("x", gain.alias("gain")).orderBy(F.col("gain").desc(), F.col("x").asc()).limit(1).collect()
-    if best:
-        threshold = float(best[0]["x"])
-    elif hist.isEmpty():
+    points = hist.select(F.lit(_ONE).alias("feature"), F.col("x").cast("double").alias("x"), F.col("w"))
+    out = two_means_splits(points, dense).drop("feature")
+    if not out.take(1):
         raise ValueError("k-means needs at least one point")
-    else:
-        threshold = float("inf")
-    parts = _summarize(hist, F.lit(threshold))
-    return parts.select("cluster", "center", "size", "upper", parts.select(F.sum("cost")).scalar().alias("wssse"))
+    return out
 
 
 def mllib_kmeans(hist: DataFrame, k: int = 2, seed: int = 1, max_polish: int = 20) -> DataFrame:
@@ -170,17 +206,13 @@ def format_cost(col) -> F.Column:
 
 
 def best_splits(jobs: DataFrame, features: dict[str, str] | None = None) -> DataFrame:
-    """``feature``, ``cluster``, ``center``, ``size``, ``wssse`` of the best split of each label index."""
+    """``feature``, ``cluster``, ``center``, ``size``, ``upper``, ``wssse`` of the best split of each label index."""
     features = features or {"title": "Title", "company": "Company"}
     dictionaries = label_dictionaries(jobs, features)
-    out = None
-    for name in features:
-        hist = dictionaries.where(F.col("feature") == name).select(
-            F.col("label_index").alias("x"), F.col("label_count").alias("w")
-        )
-        part = exact_two_means(hist, dense=True).select(F.lit(name).alias("feature"), "*")
-        out = part if out is None else out.unionByName(part)
-    return out
+    points = dictionaries.select("feature", F.col("label_index").alias("x"), F.col("label_count").alias("w"))
+    # The points are read several times: materialize them once (one row per
+    # label, far smaller than the postings).
+    return two_means_splits(points.checkpoint(eager=True), dense=True)
 
 
 def kmeans_report(jobs: DataFrame, features: dict[str, str] | None = None) -> DataFrame:
@@ -196,7 +228,7 @@ def title_clusters(jobs: DataFrame) -> DataFrame:
     Shows which titles fall on either side of the best split of the title
     index: the frequent titles and the long tail.
     """
-    titles = label_dictionaries(jobs, {"title": "Title"})
+    titles = label_dictionaries(jobs, {"title": "Title"}).checkpoint(eager=True)
     hist = titles.select(F.col("label_index").alias("x"), F.col("label_count").alias("w"))
     split = exact_two_means(hist, dense=True)
     # At most two rows: the clusters and their upper bounds.

@@ -268,7 +268,7 @@ def _best_splits(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def kmeans_cost(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cost of the best two-group split of the title and the company index."""
-    return _best_splits(spark, source_dir).select("feature", "wssse").distinct()
+    return _best_splits(spark, source_dir).where(F.col("cluster") == 0).select("feature", "wssse")
 
 
 def kmeans_centers(spark: SparkSession, source_dir: str) -> DataFrame:
