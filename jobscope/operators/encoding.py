@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from jobscope.operators.ordering import with_position
-from jobscope.operators.ranking import frequency
 
 
 DEFAULT_FEATURES = {"title": "Title", "company": "Company", "years_exp": "YearsExp"}
