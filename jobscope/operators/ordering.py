@@ -5,9 +5,9 @@ the frame is range-partitioned and sorted by Spark (``orderBy``), each row is
 tagged with its partition and its place inside it, and the tagged frame is
 checkpointed so that the layout cannot change between the two passes that
 follow. Per-partition sizes (one row per partition, so bounded by the
-partition count) then give each partition its starting offset, and a
-broadcast join adds that offset back. This is the DataFrame form of
-``zipWithIndex``.
+partition count) then give each partition its starting offset, which is
+added back as a literal map from partition to offset. This is the DataFrame
+form of ``zipWithIndex``.
 """
 
 from __future__ import annotations
@@ -48,31 +48,38 @@ def with_position(
     running total ``c + "_running"`` in the same order is added as well.
     """
     tagged = _tag_in_order(df, order_by)
-    parts = tagged.groupBy(_PART).agg(
-        F.count(F.lit(1)).alias("_seq_n"),
-        F.min(_POS).alias("_seq_first"),
-        *[F.sum(c).alias(f"_seq_total_{i}") for i, c in enumerate(running_sums)],
+    # One row per partition of the sorted frame: bounded by the partition
+    # count, not by the data, so it is collected and applied as literals.
+    parts = sorted(
+        tagged.groupBy(_PART)
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(_POS).alias("first"),
+            *[F.sum(c).alias(f"s{i}") for i, c in enumerate(running_sums)],
+        )
+        .collect(),
+        key=lambda r: r[_PART],
     )
-    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = parts.select(
-        _PART,
-        "_seq_first",
-        F.coalesce(F.sum("_seq_n").over(earlier), F.lit(0)).alias("_seq_before"),
-        *[
-            F.coalesce(F.sum(f"_seq_total_{i}").over(earlier), F.lit(0)).alias(f"_seq_before_{i}")
-            for i, _ in enumerate(running_sums)
-        ],
-    )
-    # One row per partition of the sorted frame, so the broadcast is bounded
-    # by the shuffle partition count, not by the data.
-    out = tagged.join(F.broadcast(offsets), _PART)
-    out = out.withColumn(name, (F.col("_seq_before") + F.col(_POS) - F.col("_seq_first") + start))
+    before, sums_before = 0, [0] * len(running_sums)
+    offset_entries, sum_entries = [], [[] for _ in running_sums]
+    for r in parts:
+        offset_entries += [F.lit(r[_PART]), F.lit(before - r["first"] + start)]
+        for i in range(len(running_sums)):
+            sum_entries[i] += [F.lit(r[_PART]), F.lit(sums_before[i])]
+            sums_before[i] += r[f"s{i}"] or 0
+        before += r["n"]
+
+    def lookup(entries):
+        if not entries:
+            return F.lit(0)
+        return F.element_at(F.create_map(*entries), F.col(_PART))
+
+    out = tagged.withColumn(name, F.col(_POS) + lookup(offset_entries))
     if running_sums:
         inside = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
         for i, c in enumerate(running_sums):
-            out = out.withColumn(f"{c}_running", F.col(f"_seq_before_{i}") + F.sum(c).over(inside))
-    drop = [_PART, _POS, "_seq_first", "_seq_before"] + [f"_seq_before_{i}" for i, _ in enumerate(running_sums)]
-    return out.drop(*drop)
+            out = out.withColumn(f"{c}_running", lookup(sum_entries[i]) + F.sum(c).over(inside))
+    return out.drop(_PART, _POS)
 
 
 def with_previous(df: DataFrame, key: str, order_by: Sequence[str], carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
