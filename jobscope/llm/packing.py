@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -28,7 +29,7 @@ END_ID = 1
 #: Pieces that are packed together; one task holds a few numbers for each.
 GROUP_PIECES = 20_000
 #: Words whose ids a Python worker remembers.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 1_500_000
 
 
 class WordTokenizer:
@@ -77,6 +78,12 @@ class WordTokenizer:
         return self.ids[at], ends[block.offsets]
 
 
+@lru_cache(maxsize=1)
+def worker_tokenizer(definition: str) -> WordTokenizer:
+    """The tokenizer of this Python worker; what it remembers serves all tasks that run there."""
+    return WordTokenizer(definition)
+
+
 def cut_into_pieces(docs: DataFrame, definition: str, length: int = 2048, keep_ids: bool = False) -> DataFrame:
     """One row per piece of at most ``length`` ids of each row's ``text``.
 
@@ -93,7 +100,7 @@ def cut_into_pieces(docs: DataFrame, definition: str, length: int = 2048, keep_i
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = WordTokenizer(shipped.value)
+        tokenizer = worker_tokenizer(shipped.value)
         for batch in batches:
             for block in words.blocks(batch["text"]):
                 ids, offsets = tokenizer.encode(block)

@@ -12,11 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import mixing, packing, quality
+from jobscope.llm import main_text, mixing, neighbours, packing, quality, suffix_tree, unigrams, url_filter
 from jobscope.llm.tables import saved
 
 #: Weights dealt to the sources in code-point order, over and over.
 MIX_WEIGHTS = (5, 2, 1)
+URL_RULES = (
+    ("net/", "block"),
+    ("example.net/en/", "allow"),
+    ("example.com/de/", "block"),
+    ("org/fr/", "allow"),
+)
 TOKENIZER_FILE = "word_bpe_49k.json"
 
 
@@ -56,3 +62,36 @@ def packed_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read(spark, source_dir, "documents")
     packed = packing.pack_documents(docs, tokenizer_definition())
     return packed.select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest other vectors of every fiftieth vector."""
+    vectors = read(spark, source_dir, "embeddings")
+    return neighbours.nearest(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def judged_urls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule."""
+    pages = read(spark, source_dir, "pages").select("page_id", "url")
+    return url_filter.judge(pages, URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Log10 probability of each document under a suffix tree and under word counts."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    training = docs.where(~held_out)
+    model = suffix_tree.learn(training)
+    counts = saved(unigrams.word_counts(training))
+    scored = unigrams.add_word_scores(suffix_tree.add_scores(docs, model), counts)
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read(spark, source_dir, "pages").select("page_id", "url", "html")
+    pages = pages.withColumn("host", url_filter.host_of(F.col("url")))
+    texts = main_text.extract(pages, saved(main_text.learn_wrappers(pages)))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
