@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import main_text, mixing, neighbours, packing, quality, suffix_tree, unigrams, url_filter
+from jobscope.llm import main_text, mixing, neighbours, packing, quality, similar_sets, suffix_tree, unigrams, url_filter
 from jobscope.llm.tables import saved
 
 #: Weights dealt to the sources in code-point order, over and over.
@@ -95,3 +95,8 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     pages = pages.withColumn("host", url_filter.host_of(F.col("url")))
     texts = main_text.extract(pages, saved(main_text.learn_wrappers(pages)))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 percent of their runs of four words."""
+    return similar_sets.similar_groups(read(spark, source_dir, "documents"), size=4, percent=85)
