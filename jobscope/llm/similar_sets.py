@@ -96,10 +96,30 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, class long, n long, first array<long>")
 
 
-def _sets(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
-    """The whole shingle set, ``tokens``, of each ``class`` in ``pairs``, from one text of the class."""
-    wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    chosen = saved(signatures.select("doc_id", "class").join(wanted, "class").groupBy("class").agg(F.min("doc_id").alias("doc_id")))
+def _promising(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose first shingles have enough in common for the whole sets to be similar.
+
+    Of the two sets' first shingles, those of one end no later in the common
+    order. All that the sets share up to there is counted, and behind it there
+    are only the rest of that set's shingles.
+    """
+    one = matrix.select(F.col("class").alias("a"), "token", F.col("n").alias("n_a"))
+    two = matrix.select(F.col("class").alias("b"), "token", F.col("n").alias("n_b"))
+    both = pairs.join(one, "a").join(two, ["b", "token"])
+    counted = both.groupBy("a", "b", "n_a", "n_b").agg(F.count("*").alias("common"))
+    behind = F.greatest(*[F.ceil(percent * F.col(n) / 100) for n in ("n_a", "n_b")]) - 1
+    enough = (100 + percent) * (F.col("common") + behind) >= percent * (F.col("n_a") + F.col("n_b"))
+    return counted.where(enough).select("a", "b")
+
+
+def _linked(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs of classes ``a`` and ``b`` that are similar, by their whole sets.
+
+    The sets are made again from one text of each class, and sent only to where their pairs are compared.
+    """
+    ends = saved(pairs.select(F.explode(F.array("a", "b")).alias("class"), "a", "b"))
+    wanted = signatures.select("doc_id", "class").join(ends.select("class").distinct(), "class")
+    chosen = saved(wanted.groupBy("class").agg(F.min("doc_id").alias("doc_id")))
     if chosen.count() <= BROADCAST_IDS:
         chosen = F.broadcast(chosen)
 
@@ -111,16 +131,11 @@ def _sets(docs: DataFrame, signatures: DataFrame, pairs: DataFrame, size: int) -
                 yield pa.RecordBatch.from_arrays([batch["class"].slice(block.first, block.n_texts), sets], names=["class", "tokens"])
 
     texts = docs.select("doc_id", "text").join(chosen, "doc_id").select("class", "text")
-    return texts.mapInArrow(collect, "class long, tokens array<long>").dropDuplicates(["class"])
-
-
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs of classes ``a`` and ``b`` that are similar, by their whole sets."""
-    one = sets.select(F.col("class").alias("a"), F.col("tokens").alias("_a"))
-    two = sets.select(F.col("class").alias("b"), F.col("tokens").alias("_b"))
+    sets = texts.mapInArrow(collect, "class long, tokens array<long>")
+    met = sets.join(ends, "class").repartition("a", "b").groupBy("a", "b")
+    met = met.agg(*[F.first(F.when(F.col("class") == F.col(c), F.col("tokens")), ignorenulls=True).alias(f"_{c}") for c in "ab"])
     both = F.size(F.array_intersect("_a", "_b"))
-    enough = (100 + percent) * both >= percent * (F.size("_a") + F.size("_b"))
-    return pairs.join(one, "a").join(two, "b").where(enough).select("a", "b")
+    return met.where((100 + percent) * both >= percent * (F.size("_a") + F.size("_b"))).select("a", "b")
 
 
 def _may_link(n: Column, place: Column, of_n: Column, of_place: Column, percent: int) -> Column:
@@ -156,8 +171,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     leaders = matrix.groupBy("token").agg(leader)
     met = matrix.join(leaders, "token").where(F.col("class") != F.col("of.class"))
     met = met.where(_may_link(F.col("n"), F.col("place"), F.col("of.n"), F.col("of.place"), percent))
-    pairs = saved(met.select(F.col("class").alias("a"), F.col("of.class").alias("b")).distinct())
-    links = saved(_linked(pairs, saved(_sets(docs, signatures, pairs, size)), percent))
+    pairs = _promising(met.select(F.col("class").alias("a"), F.col("of.class").alias("b")).distinct(), matrix, percent)
+    links = saved(_linked(docs, signatures, pairs, size, percent))
 
     groups = components(links).select(F.col("node").alias("class"), F.col("root"))
     grouped = saved(matrix.join(groups, "class", "left").withColumn("group", F.coalesce("root", "class")).drop("root"))
@@ -171,8 +186,8 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     opened = opened.select("token", F.col("in").alias("group"), F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
     found = opened.join(members, ["token", "group"]).where(F.col("n") <= F.col("n_a"))
     found = found.where(_may_link(F.col("n_a"), F.col("place_a"), F.col("n"), F.col("place"), percent))
-    rest = saved(found.select("a", F.col("class").alias("b")).distinct())
-    more = _linked(rest, saved(_sets(docs, signatures, rest, size)), percent)
+    rest = _promising(found.select("a", F.col("class").alias("b")).distinct(), matrix, percent)
+    more = _linked(docs, signatures, rest, size, percent)
 
     roots = components(links.union(more)).select(F.col("node").alias("class"), "root")
     placed = signatures.select("doc_id", "class", "n").join(roots, "class", "left")
