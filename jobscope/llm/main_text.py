@@ -233,6 +233,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     """Each ``host`` with its ``wrapper``: the reference's tree and which of its nodes are template.
 
     All pages of a host are aligned and counted; each task sends sums only.
+    Pages without a host have no wrapper.
     """
     known = saved(references(pages))
 
@@ -255,7 +256,7 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
             yield pd.DataFrame([(*k, *v) for k, v in sums.items()], columns=names)
 
     names = ["host", "node", "n", "same", "size", "links"]
-    rows = _attach(pages.where(F.col("html").isNotNull()).select("host", "html"), known)
+    rows = _attach(pages.where(F.col("html").isNotNull()).select("host", "html"), known).where(F.col("wrapper").isNotNull())
     counted = rows.mapInPandas(align, "host string, node int, n long, same long, size long, links long")
     counted = counted.groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in names[2:]])
     constant = (F.col("n") >= CONSTANT_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("n"))
