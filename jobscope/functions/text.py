@@ -37,8 +37,8 @@ def skill_tokens(skills: Column | str, separator: str = ",") -> Column:
 
 
 def normalize_skill(token: Column | str) -> Column:
-    """Trim white space at both ends and lower-case a skill token."""
-    return F.lower(F.trim(_col(token)))
+    """Trim white space of any kind (Unicode, no-break spaces included) at both ends and lower-case a skill token."""
+    return F.lower(F.regexp_replace(_col(token), r"(?U)^\s+|\s+$", ""))
 
 
 def years_exp_min(years_exp: Column | str) -> Column:

@@ -158,7 +158,7 @@ def exact_two_means(hist: DataFrame, dense: bool = False) -> DataFrame:
     return out
 
 
-def mllib_kmeans(hist: DataFrame, k: int = 2, seed: int = 1, max_polish: int = 20) -> DataFrame:
+def mllib_kmeans(hist: DataFrame, k: int = 2, seed: int = 1) -> DataFrame:
     """``cluster``, ``center``, ``size`` of an MLlib k-means fit on a weighted 1-D histogram.
 
     Clusters are numbered by ascending centre; a point halfway between two
@@ -174,7 +174,7 @@ def mllib_kmeans(hist: DataFrame, k: int = 2, seed: int = 1, max_polish: int = 2
     model = KMeans(k=k, seed=seed, weightCol="w").fit(points)
     centers = sorted(float(c[0]) for c in model.clusterCenters())
     sizes: list[int] = []
-    for _ in range(max_polish):
+    while True:  # each step lowers the cost of a finite histogram, so this ends
         assigned = _assign(hist, centers)
         stats = assigned.groupBy("cluster").agg(F.sum("w").alias("size"), (F.sum(F.col("w") * F.col("x")) / F.sum("w")).alias("mean"))
         rows = sorted(stats.collect(), key=lambda r: r["cluster"])

@@ -23,7 +23,7 @@ def upsert_current_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     idempotent, so re-applying events gives the same table.
     """
     state = feed.merge_events(None, read_feed(spark, source_dir))
-    return save_table(feed.current_postings(state), "current_postings")
+    return save_table(feed.current_postings(state), "current_postings", source_dir)
 
 
 def posting_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:

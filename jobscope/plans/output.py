@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame
 
 from jobscope.session import table_path
 
 
-def save_table(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the Parquet table ``name`` (replacing it) and return the table as read back."""
+def save_table(df: DataFrame, name: str, source_dir: str) -> DataFrame:
+    """Write ``df`` as the Parquet table ``name`` and return the table as read back.
+
+    Each source folder has its own copy, which a later run over the same folder replaces.
+    """
     spark = df.sparkSession
-    path = table_path(spark, name)
+    path = table_path(spark, f"{name}/{hashlib.sha256(source_dir.encode()).hexdigest()[:16]}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from jobscope.operators import cleaning, clustering, encoding, experience, profiling, ranking, sketches, skills
 from jobscope.plans.output import save_table
 from jobscope.schema import POSTING_COLUMNS
-from jobscope.sources.tables import read_postings
+from jobscope.sources.tables import read_postings, read_postings_as_stored
 
 
 def _jobs(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def read_csv_preview(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def schema_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Position, name, type and nullability of each postings column."""
-    return profiling.schema_summary(read_postings(spark, source_dir))
+    return profiling.schema_summary(read_postings_as_stored(spark, source_dir))
 
 
 def duplicate_count(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def clean_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def structure_and_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """The schema rows, each with the duplicate count and the cleaned row count."""
-    return profiling.structure_and_summary(read_postings(spark, source_dir))
+    return profiling.structure_and_summary(read_postings_as_stored(spark, source_dir))
 
 
 def null_counts_per_column(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -92,17 +92,17 @@ def clean(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def jobs_per_company(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every company ranked by cleaned postings; written as the table ``jobs_per_company``."""
-    return save_table(ranking.jobs_per_company(_jobs(spark, source_dir)), "jobs_per_company")
+    return save_table(ranking.jobs_per_company(_jobs(spark, source_dir)), "jobs_per_company", source_dir)
 
 
 def jobs_per_title(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every title ranked by cleaned postings; written as the table ``jobs_per_title``."""
-    return save_table(ranking.jobs_per_title(_jobs(spark, source_dir)), "jobs_per_title")
+    return save_table(ranking.jobs_per_title(_jobs(spark, source_dir)), "jobs_per_title", source_dir)
 
 
 def jobs_per_location(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every location ranked by cleaned postings; written as the table ``jobs_per_location``."""
-    return save_table(ranking.jobs_per_location(_jobs(spark, source_dir)), "jobs_per_location")
+    return save_table(ranking.jobs_per_location(_jobs(spark, source_dir)), "jobs_per_location", source_dir)
 
 
 def jobs_per_level(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +160,7 @@ def explode_skills(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def skill_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every skill token ranked by occurrences; written as the table ``skill_counts``."""
-    return save_table(skills.skill_counts(_jobs(spark, source_dir)), "skill_counts")
+    return save_table(skills.skill_counts(_jobs(spark, source_dir)), "skill_counts", source_dir)
 
 
 def skill_counts_normalized(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -198,12 +198,12 @@ def skills_by_experience(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def years_exp_min(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned postings with minimum years; written as the table ``years_exp_min``."""
-    return save_table(experience.with_years_exp_min(_jobs(spark, source_dir)), "years_exp_min")
+    return save_table(experience.with_years_exp_min(_jobs(spark, source_dir)), "years_exp_min", source_dir)
 
 
 def years_exp_min_max(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned postings with minimum and maximum years; written as ``years_exp_min_max``."""
-    return save_table(experience.with_years_exp_min_max(_jobs(spark, source_dir)), "years_exp_min_max")
+    return save_table(experience.with_years_exp_min_max(_jobs(spark, source_dir)), "years_exp_min_max", source_dir)
 
 
 def years_exp_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -231,7 +231,7 @@ def label_dictionaries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def years_exp_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned postings with the experience label index; written as ``years_exp_index``."""
-    return save_table(encoding.years_exp_index(_jobs(spark, source_dir)), "years_exp_index")
+    return save_table(encoding.years_exp_index(_jobs(spark, source_dir)), "years_exp_index", source_dir)
 
 
 def years_exp_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:

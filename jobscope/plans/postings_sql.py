@@ -166,7 +166,9 @@ SKILL_COUNTS_NORMALIZED_SQL = (
     _CLEANED
     + _TOKENS
     + """
-, normalized AS (SELECT lower(trim(Skill)) AS Skill FROM tokens)
+, normalized AS (
+  SELECT lower(regexp_replace(Skill, '^[\\s\\x0B\\x{85}\\p{Z}]+|[\\s\\x0B\\x{85}\\p{Z}]+$', '', 'g')) AS Skill FROM tokens
+)
 SELECT count(*) AS Count_of_skill, Skill,
        CAST(row_number() OVER (ORDER BY count(*) DESC, Skill) AS INTEGER) AS rank
 FROM normalized WHERE Skill <> '' GROUP BY Skill

@@ -152,16 +152,18 @@ def drop_folder(file_name) -> F.Column:
 def ingest_lines(lines: DataFrame, postings_path: str, quarantine_path: str) -> tuple[DataFrame, DataFrame]:
     """Write good rows to the postings table and bad lines to the quarantine table.
 
-    Both tables are partitioned by the files' drop folder and written with
-    dynamic partition overwrite: the folders present in ``lines`` are replaced
-    as a whole, other folders are untouched. Running again on the same files
-    therefore rewrites the same rows and adds none, and a run that stopped
-    half-way is repaired by the next one. Returns the two tables as read back.
+    Both tables are partitioned by file and written with dynamic partition
+    overwrite: the files present in ``lines`` are replaced as a whole, other
+    files are untouched. Each file gets a row without ``line_no`` in both
+    tables, so that a file without good or bad lines replaces its earlier rows
+    too; the returned tables leave these rows out.
     """
-    classified = classify_lines(lines).withColumn("drop", drop_folder(F.col("file_name")))
-    good = parse_good_lines(classified.drop("drop")).withColumn("drop", drop_folder(F.col("file_name")))
-    bad = quarantine(classified.drop("drop")).withColumn("drop", drop_folder(F.col("file_name")))
-    for df, path in ((bad, quarantine_path), (good, postings_path)):
-        df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("drop").parquet(path)
-    spark = lines.sparkSession
-    return spark.read.parquet(postings_path), spark.read.parquet(quarantine_path)
+    classified = classify_lines(lines)
+    files = lines.select("file_name").distinct()
+    tables = []
+    for rows, path in ((parse_good_lines(classified), postings_path), (quarantine(classified), quarantine_path)):
+        marked = rows.unionByName(files, allowMissingColumns=True).withColumn("file", F.col("file_name"))
+        marked.repartition("file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("file").parquet(path)
+        stored = lines.sparkSession.read.schema(marked.schema).parquet(path)
+        tables.append(stored.where(F.col("line_no").isNotNull()).drop("file"))
+    return tables[0], tables[1]

@@ -1,4 +1,4 @@
-"""Typed readers of the Parquet tables. Schemas are fixed, never inferred."""
+"""Typed readers of the Parquet tables. Schemas are fixed, except where a job describes the stored one."""
 
 from __future__ import annotations
 
@@ -16,6 +16,11 @@ def read_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(POSTINGS_SCHEMA).parquet(_table(source_dir, "postings"))
 
 
+def read_postings_as_stored(spark: SparkSession, source_dir: str) -> DataFrame:
+    """``postings`` with whatever columns and types its files have."""
+    return spark.read.parquet(_table(source_dir, "postings"))
+
+
 def read_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     """``posting_feed``: crawl events with the eight posting columns."""
     return spark.read.schema(FEED_SCHEMA).parquet(_table(source_dir, "posting_feed"))

@@ -17,12 +17,11 @@ rewrites the same rows and nothing is double-counted:
   -1) from per-posting state (:mod:`jobscope.streaming.retractions`) into
   per-batch partitions that readers sum.
 
-Redelivered copies are removed with ``dropDuplicatesWithinWatermark`` on
-``event_id`` under a watermark on ``ingested_at`` (arrival time, which grows
-with arrival), so de-duplication state is bounded. Aggregates keyed by event
-time (``crawled_at``) carry no watermark: events arriving days late still
-land in their own window. Latest-version and first-seen aggregates are
-``max``/``min`` and need no de-duplication at all.
+Redelivered copies are removed by ``event_id`` without a watermark, so no event
+is lost however late or in whatever file order it arrives. The state holds the
+ids of all events that count for the result; use the RocksDB state store for
+long feeds. Latest-version and first-seen aggregates are ``max``/``min`` and
+need no de-duplication at all.
 """
 
 from __future__ import annotations
@@ -53,9 +52,12 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def distinct_events(events: DataFrame, redelivery_window: str = "1 day") -> DataFrame:
-    """Each event once; copies share ``event_id`` and every value, including ``ingested_at``."""
-    return events.withWatermark("ingested_at", redelivery_window).dropDuplicatesWithinWatermark(["event_id"])
+def distinct_events(events: DataFrame) -> DataFrame:
+    """Each event once, however late it or a copy of it arrives.
+
+    The state holds the ids of all events that reach this point, so filter before.
+    """
+    return events.dropDuplicates(["event_id"])
 
 
 def _overwrite(table: str):
@@ -77,7 +79,7 @@ def _run(result: DataFrame, run: StreamRun, sink=None, available_now: bool = Tru
 
 def skill_counts_query(events: DataFrame) -> DataFrame:
     """Running ``Skill``, ``Count_of_skill`` over upsert events with non-null Skills."""
-    ups = distinct_events(events).where((F.col("op") == "upsert") & F.col("Skills").isNotNull())
+    ups = distinct_events(events.where((F.col("op") == "upsert") & F.col("Skills").isNotNull()))
     return ups.select(F.explode(skill_tokens("Skills")).alias("Skill")).groupBy("Skill").agg(
         F.count(F.lit(1)).alias("Count_of_skill")
     )
@@ -94,7 +96,7 @@ def hourly_event_counts_query(events: DataFrame) -> DataFrame:
 def late_events_query(events: DataFrame, lateness_hours: float = 24.0) -> DataFrame:
     """Per UTC arrival day: events that arrived more than ``lateness_hours`` after their crawl."""
     lateness = (F.unix_micros("ingested_at") - F.unix_micros("crawled_at")) / F.lit(3_600_000_000.0)
-    late = distinct_events(events).withColumn("lateness", lateness).where(F.col("lateness") > lateness_hours)
+    late = distinct_events(events.withColumn("lateness", lateness).where(F.col("lateness") > lateness_hours))
     return late.groupBy(feed_ops.utc_date(F.col("ingested_at")).alias("arrival_day")).agg(
         F.count(F.lit(1)).alias("late_events"), F.max("lateness").alias("max_lateness_hours")
     )

@@ -112,3 +112,21 @@ def test_files_read_back_as_lines(spark, scratch_dir):
     assert [(r["file_name"], r["line_no"], r["line"]) for r in lines] == [
         ("drops/2026-01-03/b.csv", i + 1, t) for i, t in enumerate(FILE_B)
     ]
+
+
+def test_files_of_one_folder_are_replaced_one_by_one(spark, scratch_dir):
+    """Lines made up for the test: two files of a folder in turn, then the first one mended."""
+    from jobscope.sources import posting_files
+
+    good, bad = "a,b,c,d,e,f,g,h", "too,short"
+    header = "Title,Company,Location,Type,Level,YearsExp,Country,Skills"
+
+    def ingest(name, *lines):
+        rows = [(f"drops/2026-01-02/{name}", i, line) for i, line in enumerate([header, *lines], 1)]
+        df = spark.createDataFrame(rows, "file_name string, line_no long, line string")
+        return [t.count() for t in posting_files.ingest_lines(df, f"{scratch_dir}/good", f"{scratch_dir}/bad")]
+
+    assert ingest("a.csv", good, bad) == [1, 1]
+    assert ingest("b.csv", good, good) == [3, 1]
+    assert ingest("a.csv", good, good) == [4, 0]
+    assert ingest("b.csv", bad) == [2, 1]

@@ -18,8 +18,9 @@ from tests.compare import assert_same_rows, duck
 
 
 def _split_feed(spark, source, folder, parts=4):
-    """Write the feed as ``parts`` files in arrival (event_id) order."""
-    events = read_feed(spark, source).withColumn("part", F.ntile(parts).over(Window.orderBy("event_id")))
+    """Write the feed as ``parts`` files in the order in which the table has them."""
+    events = read_feed(spark, source).withColumn("place", F.monotonically_increasing_id())
+    events = events.withColumn("part", F.ntile(parts).over(Window.orderBy("place"))).drop("place")
     for p in range(1, parts + 1):
         events.where(F.col("part") == p).drop("part").coalesce(1).write.parquet(os.path.join(folder, f"events-{p:03d}"))
     return os.path.join(folder, "events-*")
@@ -38,6 +39,12 @@ def _complete(schema):
 
 STREAMS = [
     ("skill_counts", feed_stream.start_skill_counts, _complete("Skill string, Count_of_skill bigint"), feed_sql.STREAM_SKILL_COUNTS_SQL),
+    (
+        "late_events",
+        feed_stream.start_late_events,
+        _complete("arrival_day date, late_events bigint, max_lateness_hours double"),
+        feed_sql.STREAM_LATE_EVENTS_SQL,
+    ),
     ("current_postings", feed_stream.start_current_postings, feed_stream.read_current_postings, feed_sql.STREAM_UPSERT_CURRENT_POSTINGS_SQL),
     (
         "live_per_company",
