@@ -27,8 +27,9 @@ from jobscope.llm.tables import saved
 CENTROIDS = 32
 #: Vectors that the codebooks are fitted to, at most; all vectors are indexed.
 FIT_VECTORS = 20_000
-#: Share of all vectors that a query's cells hold at least, and their least number.
-VISITED_SHARE = 0.1
+#: Share of all vectors that a query's cells hold at least, and their least number. Half finds over 0.9 of the true
+#: neighbours even where vectors have hardly any clusters; clustered ones need far less.
+VISITED_SHARE = 0.5
 VISITED_LEAST = 2_000
 #: Vectors of a cell that one task scans together.
 BLOCK_VECTORS = 4_096
