@@ -1,6 +1,6 @@
 """Run one job from the command line.
 
-    python -m jobscope <job> <source_dir> [--output PATH] [--rows N]
+    python -m jobscope <job> <source_dir> [--output PATH] [--rows N] [--progress PATH]
 
 ``<job>`` is a function of ``jobscope.plans`` (for example ``skill_counts``,
 ``kmeans_report`` or ``stream_upsert_current_postings``); ``--list`` lists
@@ -16,15 +16,15 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from jobscope.plans import feed, files, postings, streams
+from jobscope.plans import datasets, feed, files, postings, streams
 
 
 def jobs() -> dict:
     found = {}
-    for module in (postings, feed, files, streams):
+    for module in (postings, feed, files, datasets, streams):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
-            if fn.__module__ == module.__name__ and not name.startswith("_") and params == ["spark", "source_dir"]:
+            if fn.__module__ == module.__name__ and not name.startswith("_") and params[:2] == ["spark", "source_dir"] and params[2:] in ([], ["folder"]):
                 found[name] = fn
     return found
 
@@ -34,6 +34,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("job", nargs="?")
     parser.add_argument("source_dir", nargs="?")
     parser.add_argument("--output")
+    parser.add_argument("--progress", help="folder where a stream job keeps its progress and table, to continue there")
     parser.add_argument("--rows", type=int, default=20)
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
@@ -44,7 +45,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in registry or not args.source_dir:
         parser.error(f"unknown job or missing source_dir: {args.job}")
     spark = SparkSession.builder.appName(f"jobscope-{args.job}").getOrCreate()
-    result = registry[args.job](spark, args.source_dir)
+    result = registry[args.job](spark, args.source_dir, **({"folder": args.progress} if args.progress else {}))
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

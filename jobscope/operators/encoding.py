@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from jobscope.operators.ordering import with_position
+from jobscope.operators.ordering import with_place_in_group
 
 
 DEFAULT_FEATURES = {"title": "Title", "company": "Company", "years_exp": "YearsExp"}
@@ -24,9 +24,8 @@ def label_dictionaries(jobs: DataFrame, features: dict[str, str] | None = None)
     """``feature``, ``label``, ``label_count``, ``label_index`` for several columns at once.
 
     The columns are unpivoted into (feature, label) pairs and counted in one
-    aggregate; one global numbering ordered by feature, count descending and
-    label then serves every dictionary, each index starting at 0 within its
-    feature (the features' first positions are one row per feature).
+    aggregate; one global numbering by count descending and label then serves
+    every dictionary, each index starting at 0 within its feature.
     """
     features = dict(features or DEFAULT_FEATURES)
     names = list(features)
@@ -36,16 +35,10 @@ def label_dictionaries(jobs: DataFrame, features: dict[str, str] | None = None)
         ).alias("p")
     ).select("p.*")
     freq = pairs.groupBy("_feature_no", "label").agg(F.count(F.lit(1)).alias("label_count"))
-    order = [F.col("_feature_no").asc(), F.col("label_count").desc(), F.col("label").asc()]
-    numbered = with_position(freq, order, name="_global", start=0)
-    starts = numbered.groupBy("_feature_no").agg(F.min("_global").alias("_start"))
+    order = [F.col("label_count").desc(), F.col("label").asc()]
+    placed = with_place_in_group(freq, "_feature_no", order, "_place", start=0)
     feature = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_feature_no") + 1)
-    return numbered.join(F.broadcast(starts), "_feature_no").select(
-        feature.alias("feature"),
-        "label",
-        "label_count",
-        (F.col("_global") - F.col("_start")).cast("double").alias("label_index"),
-    )
+    return placed.select(feature.alias("feature"), "label", "label_count", F.col("_place").cast("double").alias("label_index"))
 
 
 def label_dictionary(jobs: DataFrame, column: str) -> DataFrame:

@@ -6,8 +6,8 @@ tagged with its partition and its place inside it, and the tagged frame is
 checkpointed so that the layout cannot change between the two passes that
 follow. Per-partition sizes (one row per partition, so bounded by the
 partition count) then give each partition its starting offset, which is
-added back as a literal map from partition to offset. This is the DataFrame
-form of ``zipWithIndex``.
+added back from a literal array with one entry per partition. This is the
+DataFrame form of ``zipWithIndex``.
 """
 
 from __future__ import annotations
@@ -61,27 +61,38 @@ def with_position(
         key=lambda r: r[_PART],
     )
     before, sums_before = 0, [0] * len(running_sums)
-    offset_entries, sum_entries = [], [[] for _ in running_sums]
+    size = parts[-1][_PART] + 1 if parts else 1
+    offsets, sums = [0] * size, [[0] * size for _ in running_sums]
     for r in parts:
-        offset_entries += [F.lit(r[_PART]), F.lit(before - r["first"] + start)]
+        offsets[r[_PART]] = before - r["first"] + start
         for i in range(len(running_sums)):
-            sum_entries[i] += [F.lit(r[_PART]), F.lit(sums_before[i])]
+            sums[i][r[_PART]] = sums_before[i]
             sums_before[i] += r[f"s{i}"] or 0
         before += r["n"]
 
-    def lookup(entries):
-        if not entries:
-            return F.lit(0)
-        return F.element_at(F.create_map(*entries), F.col(_PART))
+    def lookup(values):
+        return F.get(F.array(*[F.lit(v) for v in values]), F.col(_PART))
 
-    out = tagged.withColumn(name, F.col(_POS) + lookup(offset_entries))
+    out = tagged.withColumn(name, F.col(_POS) + lookup(offsets))
     if running_sums:
         inside = Window.partitionBy(_PART).orderBy(_POS).rowsBetween(Window.unboundedPreceding, 0)
         for i, c in enumerate(running_sums):
-            out = out.withColumn(f"{c}_running", lookup(sum_entries[i]) + F.sum(c).over(inside))
+            out = out.withColumn(f"{c}_running", lookup(sums[i]) + F.sum(c).over(inside))
     return out.drop(_PART, _POS)
 
 
+def with_place_in_group(df: DataFrame, group: str, order_by: Sequence[Column], name: str, start: int = 1) -> DataFrame:
+    """Add each row's position among the rows with the same ``group``, in the total order ``order_by``.
+
+    All rows are numbered in one global order; the first number of each group
+    is then taken off, so a group of any size spreads over many tasks.
+    """
+    numbered = with_position(df, [F.col(group).asc(), *order_by], name="_seq_global", start=start)
+    firsts = numbered.groupBy(group).agg((F.min("_seq_global") - start).alias("_seq_before"))
+    out = numbered.join(firsts, group)
+    return out.withColumn(name, F.col("_seq_global") - F.col("_seq_before")).select(*df.columns, name)
+
+
 def with_previous(df: DataFrame, key: str, order_by: Sequence[str], carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add, for each row, the ``carry`` columns of the row just before it with the same ``key``.
 

@@ -18,7 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from jobscope.operators.ordering import with_position
+from jobscope.functions.text import skill_tokens
+from jobscope.operators.ordering import with_place_in_group, with_position
 
 
 def frequency(df: DataFrame, keys: str | Sequence[str], count_name: str = "count") -> DataFrame:
@@ -140,3 +141,17 @@ def company_name_variants(jobs: DataFrame) -> DataFrame:
         .where(F.col("variants") > 1)
         .select("company_key", "Company", "postings", "variants")
     )
+
+
+def posting_report(jobs: DataFrame) -> DataFrame:
+    """``analysis``, ``label``, ``n``, ``rank``: companies, titles, locations and skill tokens, ranked in one table.
+
+    ``jobs`` are cleaned postings. Ranks are unique within an analysis: ``n`` descending, then label.
+    """
+    columns = {"company": "Company", "title": "Title", "location": "Location"}
+    entries = [F.struct(F.lit(name).alias("analysis"), F.col(c).alias("label")) for name, c in columns.items()]
+    tokens = F.transform(skill_tokens("Skills"), lambda t: F.struct(F.lit("skill").alias("analysis"), t.alias("label")))
+    pairs = jobs.select(F.inline(F.concat(F.array(*entries), tokens)))
+    counts = pairs.groupBy("analysis", "label").agg(F.count(F.lit(1)).alias("n"))
+    ranked = with_place_in_group(counts, "analysis", [F.col("n").desc(), F.col("label").asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))

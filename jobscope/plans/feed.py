@@ -1,12 +1,14 @@
 """Jobs over the crawl feed ``posting_feed``: de-duplication, the current
-postings table, posting lifetimes and weekly skill demand."""
+postings table, histories, posting lifetimes and weekly skill demand."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import feed
-from jobscope.plans.output import save_table
+from jobscope.operators import feed, history
+from jobscope.operators.current_table import merge_into_table, read_current
+from jobscope.plans.output import source_key
+from jobscope.session import table_path
 from jobscope.sources.tables import read_feed
 
 
@@ -16,14 +18,24 @@ def feed_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def upsert_current_postings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Merge all crawl events into the current-postings table ``current_postings``.
+    """Merge the crawl events into the current-postings table of this source and return its live postings.
 
-    The latest event of each posting (by crawl time, then event id) decides;
-    a delete removes the posting. The merge is order-independent and
-    idempotent, so re-applying events gives the same table.
+    The latest event of each posting (by crawl time, then event id) decides; a
+    delete removes the posting. The table keeps what earlier feeds brought.
     """
-    state = feed.merge_events(None, read_feed(spark, source_dir))
-    return save_table(feed.current_postings(state), "current_postings", source_dir)
+    path = table_path(spark, f"current_postings/{source_key(source_dir)}")
+    merge_into_table(read_feed(spark, source_dir), path)
+    return read_current(spark, path)
+
+
+def posting_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of every posting with the time it was valid, to look up any past state."""
+    return history.posting_history(read_feed(spark, source_dir))
+
+
+def open_postings_per_area(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many postings were open in each area at the end of every day."""
+    return history.open_postings_per_area(read_feed(spark, source_dir))
 
 
 def posting_lifetimes(spark: SparkSession, source_dir: str) -> DataFrame:

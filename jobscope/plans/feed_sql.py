@@ -134,3 +134,35 @@ SELECT CAST(date_trunc('week', timezone('UTC', crawled_at)) AS DATE) AS week_sta
 FROM f GROUP BY ALL
 """
 )
+
+POSTING_HISTORY_SQL = (
+    _EVENTS
+    + f"""
+, one AS (
+  SELECT * FROM e WHERE op IN ('upsert', 'delete')
+  QUALIFY row_number() OVER (PARTITION BY posting_id, crawled_at ORDER BY event_id DESC) = 1),
+  before AS (
+  SELECT *, row(op, {_POSTING}) IS DISTINCT FROM lag(row(op, {_POSTING})) OVER (PARTITION BY posting_id ORDER BY crawled_at) AS moved
+  FROM one),
+  bounds AS (
+  SELECT *, lead(crawled_at) OVER (PARTITION BY posting_id ORDER BY crawled_at) AS valid_to FROM before WHERE moved)
+SELECT posting_id, CAST(row_number() OVER (PARTITION BY posting_id ORDER BY crawled_at) AS INTEGER) AS version,
+       {_POSTING}, crawled_at AS valid_from, valid_to
+FROM bounds WHERE op = 'upsert'
+"""
+)
+
+OPEN_POSTINGS_PER_AREA_SQL = (
+    _EVENTS
+    + """
+, days AS (
+  SELECT CAST(unnest(generate_series(CAST(min(crawled_at) AS DATE), CAST(max(crawled_at) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM posting_feed),
+  spans AS (
+  SELECT op, Location, CAST(crawled_at AS DATE) AS since,
+         CAST(lead(crawled_at) OVER (PARTITION BY posting_id ORDER BY crawled_at, event_id) AS DATE) AS until
+  FROM e WHERE op IN ('upsert', 'delete'))
+SELECT day, Location, count(*) AS open_postings FROM days JOIN spans ON day >= since AND (until IS NULL OR day < until)
+WHERE op = 'upsert' GROUP BY day, Location
+"""
+)

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from jobscope.operators import cleaning, clustering, encoding, experience, profiling, ranking, sketches, skills
 from jobscope.plans.output import save_table
 from jobscope.schema import POSTING_COLUMNS
+from jobscope.session import materialized
+from jobscope.sources.posting_files import read_posting_export
 from jobscope.sources.tables import read_postings, read_postings_as_stored
 
 
@@ -20,6 +22,11 @@ def _jobs(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.clean(read_postings(spark, source_dir))
 
 
+def _jobs_for_reuse(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned postings for jobs that need them twice: for a dictionary and for the rows it is joined to."""
+    return materialized(_jobs(spark, source_dir))
+
+
 # Profiling of raw postings.
 
 
@@ -193,6 +200,11 @@ def skills_by_experience(spark: SparkSession, source_dir: str) -> DataFrame:
     return skills.skills_by_experience(_jobs(spark, source_dir))
 
 
+def report_from_csv_export(spark: SparkSession, export_dir: str) -> DataFrame:
+    """Companies, titles, locations and skills ranked in one table, straight from a folder of CSV export files."""
+    return ranking.posting_report(cleaning.clean(read_posting_export(spark, export_dir)))
+
+
 # Experience.
 
 
@@ -231,22 +243,22 @@ def label_dictionaries(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def years_exp_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned postings with the experience label index; written as ``years_exp_index``."""
-    return save_table(encoding.years_exp_index(_jobs(spark, source_dir)), "years_exp_index", source_dir)
+    return save_table(encoding.years_exp_index(_jobs_for_reuse(spark, source_dir)), "years_exp_index", source_dir)
 
 
 def years_exp_one_hot(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned postings with the experience label index and its one-hot list."""
-    return encoding.years_exp_one_hot(_jobs(spark, source_dir))
+    return encoding.years_exp_one_hot(_jobs_for_reuse(spark, source_dir))
 
 
 def title_company_index(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned postings with the title and company label indices."""
-    return encoding.title_company_index(_jobs(spark, source_dir))
+    return encoding.title_company_index(_jobs_for_reuse(spark, source_dir))
 
 
 def assemble_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned postings with the title index packed into a one-element feature list."""
-    return encoding.title_features(_jobs(spark, source_dir)).select(*POSTING_COLUMNS, "index1", "features")
+    return encoding.title_features(_jobs_for_reuse(spark, source_dir)).select(*POSTING_COLUMNS, "index1", "features")
 
 
 # Clustering.

@@ -2,11 +2,11 @@
 
 Each job watches ``<source_dir>/posting_feed.parquet`` with the file source,
 processes everything available (``availableNow``), and returns its result
-table as read back (merged, for tables written per micro-batch). Every call
-uses a fresh checkpoint and table folder under the session's checkpoint
-folder; a long-running deployment passes a fixed
-:class:`jobscope.streaming.feed.StreamRun` to the ``start_*`` functions
-instead and keeps the query running.
+table as read back. Progress and table are kept in ``folder``: a later call
+with the same folder continues where the last one ended. Without it, a call
+takes a new folder under the session's checkpoint folder and starts from the
+beginning of the feed. To keep a query running, pass a
+:class:`jobscope.streaming.feed.StreamRun` to the ``start_*`` functions.
 """
 
 from __future__ import annotations
@@ -32,8 +32,8 @@ def watch_pattern(path: str) -> str:
     return posixpath.join(folder, f"[{name[0]}]{name[1:]}")
 
 
-def _run_to_end(spark: SparkSession, source_dir: str, name: str, start, read=None) -> DataFrame:
-    base = fresh_dir(spark, name)
+def _run_to_end(spark: SparkSession, source_dir: str, folder: str | None, name: str, start, read=None) -> DataFrame:
+    base = folder.rstrip("/") if folder else fresh_dir(spark, name)
     run = feed_stream.StreamRun(checkpoint=base + "/checkpoint", table=base + "/table")
     events = feed_stream.read_feed_stream(spark, watch_pattern(f"{source_dir.rstrip('/')}/posting_feed.parquet"))
     query = start(events, run)
@@ -45,48 +45,51 @@ def _run_to_end(spark: SparkSession, source_dir: str, name: str, start, read=Non
     return feed_stream.read_table(spark, run.table, _SCHEMAS[name])
 
 
-def stream_skill_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_skill_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Running skill token counts over upsert events of the feed stream."""
-    return _run_to_end(spark, source_dir, "stream_skill_counts", feed_stream.start_skill_counts)
+    return _run_to_end(spark, source_dir, folder, "stream_skill_counts", feed_stream.start_skill_counts)
 
 
-def stream_hourly_event_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_hourly_event_counts(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Events per crawl-time hour and op; late events kept in their own window."""
-    return _run_to_end(spark, source_dir, "stream_hourly_event_counts", feed_stream.start_hourly_event_counts)
+    return _run_to_end(spark, source_dir, folder, "stream_hourly_event_counts", feed_stream.start_hourly_event_counts)
 
 
-def stream_late_events(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_late_events(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Events that reached the feed more than a day after their crawl, per arrival day."""
-    return _run_to_end(spark, source_dir, "stream_late_events", feed_stream.start_late_events)
+    return _run_to_end(spark, source_dir, folder, "stream_late_events", feed_stream.start_late_events)
 
 
-def stream_upsert_current_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_upsert_current_postings(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """The current-postings table kept up to date from the feed stream."""
     return _run_to_end(
         spark,
         source_dir,
+        folder,
         "stream_upsert_current_postings",
         feed_stream.start_current_postings,
         feed_stream.read_current_postings,
     )
 
 
-def stream_live_postings_per_company(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_live_postings_per_company(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """Live postings per company, kept current from the feed stream."""
     return _run_to_end(
         spark,
         source_dir,
+        folder,
         "stream_live_postings_per_company",
         feed_stream.start_live_postings_per_company,
         feed_stream.read_live_postings_per_company,
     )
 
 
-def stream_daily_new_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_daily_new_postings(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
     """New postings per UTC day of first crawl, kept current from the feed stream."""
     return _run_to_end(
         spark,
         source_dir,
+        folder,
         "stream_daily_new_postings",
         feed_stream.start_daily_new_postings,
         feed_stream.read_daily_new_postings,

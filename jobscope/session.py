@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _join(root: str, *parts: str) -> str:
@@ -45,3 +45,9 @@ def table_path(spark: SparkSession, name: str) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder under the checkpoint folder, for one run of a job."""
     return _join(checkpoint_dir(spark), "runs", f"{purpose}-{uuid.uuid4().hex}")
+
+
+def materialized(df: DataFrame) -> DataFrame:
+    """The rows of ``df``, computed once and written to the checkpoint folder, for results that are read twice."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint()

@@ -31,13 +31,37 @@ FIELD_COUNT = len(POSTING_COLUMNS)
 
 
 def read_posting_csv(spark: SparkSession, path: str, **options) -> DataFrame:
-    """Read posting CSV files under ``path`` into eight nullable text columns."""
+    """Read posting CSV files under ``path`` into eight nullable text columns.
+
+    Spark's reader skips lines that are empty or hold spaces only.
+    """
     reader = spark.read.schema(POSTINGS_SCHEMA).option("header", True).option("recursiveFileLookup", True)
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.csv(path)
 
 
+#: A field without quotes, or one in quotes with inner quotes doubled.
+_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+_WELL_FORMED = rf"^{_FIELD}(?:,{_FIELD})*+\z"
+#: A code point that no text holds, as separator: the CSV reader then skips headers and leaves lines whole.
+_NO_SEPARATOR = "\uffff"
+
+
+def read_posting_export(spark: SparkSession, path: str) -> DataFrame:
+    """Read posting CSV files under ``path`` by the common quoting rules, leaving out malformed lines.
+
+    Inner quotes are doubled and a backslash is ordinary text. A line with a
+    quote anywhere else gives no row. Empty fields, in quotes or not, and
+    missing ones are null; fields beyond the eighth are dropped. The first line
+    of each file is its header.
+    """
+    reader = spark.read.schema("line string").option("header", True).option("enforceSchema", True)
+    lines = reader.option("recursiveFileLookup", True).csv(path, sep=_NO_SEPARATOR, quote="")
+    parsed = lines.where(F.col("line").rlike(_WELL_FORMED)).select(F.from_csv("line", POSTINGS_DDL, {"escape": '"'}).alias("r"))
+    return parsed.select([F.nullif(F.col(f"r.{c}"), F.lit("")).alias(c) for c in POSTING_COLUMNS])
+
+
 def lines_from_text(files: DataFrame, root: str | None = None) -> DataFrame:
     """Numbered lines of whole-file rows (``value``, ``path``): ``file_name``, ``line_no``, ``line``.
 

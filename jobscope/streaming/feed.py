@@ -7,10 +7,10 @@ where it stopped and never reads a file twice). Results go to tables through
 rewrites the same rows and nothing is double-counted:
 
 * small results (one row per token, hour or day) come from complete-mode
-  aggregates and overwrite their table;
-* the current-postings table writes only what a micro-batch changed (the
-  changed postings' latest events) into the batch's own ``batch_id``
-  partition (dynamic partition overwrite); readers merge the partitions;
+  aggregates. A table holds the last two results in turn, so readers always
+  find a whole one;
+* the current-postings table is merged in place, bucket by bucket
+  (:mod:`jobscope.operators.current_table`), without any stream state;
 * counts that follow postings between groups (live postings per company,
   new postings per day) either recount a complete-mode per-posting
   aggregate, or -- ``method="retractions"`` -- emit per-group deltas (+1 /
@@ -33,7 +33,8 @@ from pyspark.sql import functions as F
 
 from jobscope.functions.text import skill_tokens
 from jobscope.operators import feed as feed_ops
-from jobscope.schema import FEED_SCHEMA, POSTING_COLUMNS
+from jobscope.operators.current_table import merge_into_table, read_current
+from jobscope.schema import FEED_SCHEMA
 
 
 @dataclass(frozen=True)
@@ -61,8 +62,11 @@ def distinct_events(events: DataFrame) -> DataFrame:
 
 
 def _overwrite(table: str):
+    """Write each result over the one before the last."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        marked = batch.withColumns({"batch_id": F.lit(batch_id).cast("long"), "side": F.lit(batch_id % 2)})
+        marked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("side").parquet(table)
 
     return write
 
@@ -113,21 +117,6 @@ def first_seen_query(events: DataFrame) -> DataFrame:
     return ups.groupBy("posting_id").agg(F.min("crawled_at").alias("first_seen"))
 
 
-def _changes_sink(table: str):
-    """Write the changed postings' latest events of one micro-batch to its own partition."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            batch.withColumn("batch_id", F.lit(batch_id))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(table)
-        )
-
-    return write
-
-
 def _deltas_sink(table: str, key: str):
     """Sum one micro-batch's deltas per group and write them to the batch's own partition."""
 
@@ -163,12 +152,9 @@ def start_late_events(events: DataFrame, run: StreamRun, available_now: bool = T
 def start_current_postings(events: DataFrame, run: StreamRun, available_now: bool = True):
     """Keep the current-postings table up to date; read it with :func:`read_current_postings`.
 
-    The per-posting latest event is a streaming aggregate in update mode, so a
-    micro-batch emits only the postings it changed; they are written to the
-    batch's own partition (a replay replaces it). The table is merged on read
-    with the same order-independent ``max``.
+    Each micro-batch is merged into the buckets of the table that it touches.
     """
-    return _run(latest_versions_query(events), run, _changes_sink(run.table), available_now, "update")
+    return _run(events, run, lambda batch, _: merge_into_table(batch, run.table), available_now, "append")
 
 
 def _live_per_company_sink(table: str):
@@ -260,14 +246,15 @@ def _read(spark: SparkSession, table: str, schema: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, table: str, schema: str) -> DataFrame:
-    """A complete-mode result table."""
-    return _read(spark, table, schema)
+    """The last result in a complete-mode table."""
+    results = _read(spark, table, f"{schema}, batch_id long, side int")
+    last = results.select(F.max("batch_id")).scalar()
+    return results.where(F.col("batch_id") == last).drop("batch_id", "side")
 
 
 def read_current_postings(spark: SparkSession, table: str) -> DataFrame:
-    """The current postings: changes of all micro-batches merged by latest event."""
-    changes = _read(spark, table, _CHANGES_SCHEMA)
-    return feed_ops.current_postings(feed_ops.latest_events(changes.drop("batch_id")))
+    """The live postings of a current-postings table."""
+    return read_current(spark, table)
 
 
 def _counts(spark: SparkSession, table: str, key_schema: str, key, name: str, count_name: str) -> DataFrame:
@@ -284,12 +271,3 @@ def read_live_postings_per_company(spark: SparkSession, table: str) -> DataFrame
 def read_daily_new_postings(spark: SparkSession, table: str) -> DataFrame:
     """``day``, ``new_postings``: sums of the per-batch deltas (or the one complete count)."""
     return _counts(spark, table, "day int", F.date_from_unix_date("day"), "day", "new_postings")
-
-
-_CHANGES_SCHEMA = (
-    "posting_id bigint, crawled_at timestamp, event_id bigint, op string, "
-    + ", ".join(f"{c} string" for c in POSTING_COLUMNS)
-    + ", batch_id int"
-)
-
-CURRENT_POSTINGS_COLUMNS = ["posting_id", *POSTING_COLUMNS, "updated_at"]
