@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from jobscope.operators.feed import OPS, current_postings, merge_events
 from jobscope.schema import POSTINGS_DDL
-from jobscope.session import materialized
 
 _EVENTS = f"posting_id bigint, crawled_at timestamp, event_id bigint, op string, {POSTINGS_DDL}"
 #: More parts make small merges cheaper. A table keeps the number it was made with.
@@ -37,8 +36,8 @@ def merge_into_table(events: DataFrame, path: str, buckets: int = BUCKETS) -> No
     if not touched:
         return
     before = _stored(events.sparkSession, path).where(F.col("bucket").isin(touched)).drop("bucket")
-    # The old parts are read to the end before any of them is replaced.
-    merged = materialized(merge_events(before, events).withColumn("bucket", bucket))
+    # Dynamic overwrite replaces parts when all tasks have ended, so the old ones can be read until then.
+    merged = merge_events(before, events).withColumn("bucket", bucket)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
 
 

@@ -36,7 +36,7 @@ def label_dictionaries(jobs: DataFrame, features: dict[str, str] | None = None)
     ).select("p.*")
     freq = pairs.groupBy("_feature_no", "label").agg(F.count(F.lit(1)).alias("label_count"))
     order = [F.col("label_count").desc(), F.col("label").asc()]
-    placed = with_place_in_group(freq, "_feature_no", order, "_place", start=0)
+    placed = with_place_in_group(freq, "_feature_no", order, "_place", start=0, few_groups=True)
     feature = F.element_at(F.array(*[F.lit(n) for n in names]), F.col("_feature_no") + 1)
     return placed.select(feature.alias("feature"), "label", "label_count", F.col("_place").cast("double").alias("label_index"))
 

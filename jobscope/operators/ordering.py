@@ -81,15 +81,19 @@ def with_position(
     return out.drop(_PART, _POS)
 
 
-def with_place_in_group(df: DataFrame, group: str, order_by: Sequence[Column], name: str, start: int = 1) -> DataFrame:
-    """Add each row's position among the rows with the same ``group``, in the total order ``order_by``.
+def with_place_in_group(
+    df: DataFrame, group: str, order_by: Sequence[Column], name: str, start: int = 1, few_groups: bool = False
+) -> DataFrame:
+    """Add each row's position among the rows with the same ``group`` (never null), in the total order ``order_by``.
 
     All rows are numbered in one global order; the first number of each group
     is then taken off, so a group of any size spreads over many tasks.
+    ``few_groups`` says that there are at most some thousand groups, whatever
+    the data, so that their first numbers can be broadcast.
     """
     numbered = with_position(df, [F.col(group).asc(), *order_by], name="_seq_global", start=start)
     firsts = numbered.groupBy(group).agg((F.min("_seq_global") - start).alias("_seq_before"))
-    out = numbered.join(firsts, group)
+    out = numbered.join(F.broadcast(firsts) if few_groups else firsts, group)
     return out.withColumn(name, F.col("_seq_global") - F.col("_seq_before")).select(*df.columns, name)
 
 

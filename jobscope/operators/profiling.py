@@ -110,8 +110,8 @@ def column_profile(df: DataFrame, name: str) -> DataFrame:
     """One row per column that ``df`` has: type, nulls, blank texts, longest text and distinct values.
 
     ``name`` becomes ``table_name``. A text is blank if it is empty or only
-    white space of any kind. ``distinct_values`` is estimated with a standard
-    error of 0.5 percent; everything comes from one scan.
+    white space of any kind. ``distinct_values`` is estimated by a sketch with a
+    standard error below one percent; everything comes from one scan.
     """
     measures, rows = [F.count(F.lit(1)).alias("total")], []
     for i, field in enumerate(df.schema.fields):
@@ -121,7 +121,7 @@ def column_profile(df: DataFrame, name: str) -> DataFrame:
             F.count_if(column.isNull()).alias(f"nulls{i}"),
             (F.count_if(column.rlike(r"(?U)^\s*\z")) if is_text else F.max(F.lit(0))).cast("bigint").alias(f"blanks{i}"),
             F.max(F.char_length(column) if is_text else F.lit(None).cast("int")).alias(f"longest{i}"),
-            F.approx_count_distinct(column, 0.005).alias(f"distinct{i}"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(F.when(column.isNotNull(), F.xxhash64(column)), 15)).alias(f"distinct{i}"),
         ]
         rows.append(
             F.struct(
@@ -133,7 +133,7 @@ def column_profile(df: DataFrame, name: str) -> DataFrame:
                 F.col(f"nulls{i}").alias("null_count"),
                 F.coalesce(f"blanks{i}", F.lit(0)).cast("bigint").alias("blank_count"),
                 F.col(f"longest{i}").alias("max_length"),
-                F.col(f"distinct{i}").alias("distinct_values"),
+                F.coalesce(f"distinct{i}", F.lit(0)).cast("bigint").alias("distinct_values"),
             )
         )
     return df.agg(*measures).select(F.inline(F.array(*rows)))

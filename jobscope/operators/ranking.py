@@ -153,5 +153,5 @@ def posting_report(jobs: DataFrame) -> DataFrame:
     tokens = F.transform(skill_tokens("Skills"), lambda t: F.struct(F.lit("skill").alias("analysis"), t.alias("label")))
     pairs = jobs.select(F.inline(F.concat(F.array(*entries), tokens)))
     counts = pairs.groupBy("analysis", "label").agg(F.count(F.lit(1)).alias("n"))
-    ranked = with_place_in_group(counts, "analysis", [F.col("n").desc(), F.col("label").asc()], "rank")
+    ranked = with_place_in_group(counts, "analysis", [F.col("n").desc(), F.col("label").asc()], "rank", few_groups=True)
     return ranked.withColumn("rank", F.col("rank").cast("int"))
