@@ -81,8 +81,13 @@ def lines_from_text(files: DataFrame, root: str | None = None) -> DataFrame:
     )
 
 
-def _strip_scheme(path) -> F.Column:
-    return F.regexp_replace(path, r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+def file_path() -> F.Column:
+    """The path of the file that a row comes from, without scheme and host, as the file is named.
+
+    Spark gives it URL-encoded, with plus signs left as they are.
+    """
+    path = F.regexp_replace("_metadata.file_path", r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
 def read_posting_files(spark: SparkSession, path: str) -> DataFrame:
@@ -95,7 +100,7 @@ def read_posting_files(spark: SparkSession, path: str) -> DataFrame:
     files = (
         spark.read.option("recursiveFileLookup", True)
         .text(path, wholetext=True)
-        .select("value", _strip_scheme(F.col("_metadata.file_path")).alias("path"))
+        .select("value", file_path().alias("path"))
     )
     root = re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path)
     if root == path and not path.startswith("/"):

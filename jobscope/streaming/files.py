@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.schema import POSTING_COLUMNS
-from jobscope.sources.posting_files import classify_lines, lines_from_text, parse_good_lines, quarantine
+from jobscope.sources.posting_files import classify_lines, file_path, lines_from_text, parse_good_lines, quarantine
 
 
 def read_file_drops(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -27,8 +27,7 @@ def read_file_drops(spark: SparkSession, folder: str, max_files_per_trigger: int
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     stream = reader.load(folder)
-    path = F.regexp_replace(F.col("_metadata.file_path"), r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "")
-    return stream.select("value", path.alias("path"))
+    return stream.select("value", file_path().alias("path"))
 
 
 def _ingest_batch(folder: str, postings_table: str, quarantine_table: str):

@@ -7,7 +7,7 @@ from jobscope.operators.current_table import merge_into_table, read_current
 from jobscope.operators.profiling import column_profile
 from jobscope.plans import postings, streams
 from jobscope.schema import FEED_SCHEMA, POSTING_HEADER
-from jobscope.sources.posting_files import read_posting_export
+from jobscope.sources.posting_files import read_posting_export, read_posting_files
 
 
 def _write(path, lines):
@@ -39,6 +39,11 @@ def test_export_quoting_rules(spark, scratch_dir):
     }
 
 
+def test_file_names_stay_as_they_are(spark, scratch_dir):
+    _write(f"{scratch_dir}/in/day 1/a+b%20.csv", ["a,b,c,d,e,f,g,h"])
+    assert {r.file_name for r in read_posting_files(spark, f"{scratch_dir}/in").collect()} == {"day 1/a+b%20.csv"}
+
+
 def test_report_ranks_each_analysis(spark, scratch_dir):
     _write(f"{scratch_dir}/x/one.csv", ['t,B,l,d,e,f,g,"s,s,"', "u,A,l,d,e,f,g,s", "u,B,l,d,e,f,g,r"])
     _write(f"{scratch_dir}/x/two.csv", ["u,B,l,d,e,f,g,r"])
