@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from jobscope.llm import chat, components, fingerprints, main_text, mixing, neighbours, packing, quality, similar_sets
 from jobscope.llm import suffix_tree, unigrams, url_filter, words
 
@@ -124,6 +125,19 @@ def test_packing_round_trip(docs, texts):
     assert sum(filled.values()) >= 0.95 * 256 * len(filled)
 
 
+def test_the_corpus_ends_as_token_sequences(spark, docs, texts):
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = {i: [*whole.encode(t or "", add_special_tokens=False).ids, 1] for i, t in enumerate(texts)}
+    read = defaultdict(dict)
+    for row in corpus_pipeline.pack_texts(spark, docs, "").collect():
+        assert len(row.ids) == sum(p.length for p in row.pieces) <= 2048
+        for p in row.pieces:
+            read[p.doc_id][p.start] = row.ids[p.offset : p.offset + p.length]
+    assert {i: [x for _, part in sorted(parts.items()) for x in part] for i, parts in read.items()} == ids
+
+
 def test_fingerprints_and_search(spark, docs, texts):
     rows = fingerprints.add_fingerprints(docs.drop("source"), {"text": "fingerprint"}).collect()
     by_text = {}
