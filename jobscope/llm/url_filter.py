@@ -2,10 +2,11 @@
 
 Each host's paths form a tree of segments. Numbers in a segment become ``#``,
 and segments that are rare among their siblings become ``*``, so that pages
-made by one mechanism share a template. Sibling templates whose labelled shares
+made by one mechanism share a template. Segments that a rule names stay as they
+are, since the rule says nothing about their siblings. Sibling templates whose labelled shares
 of bad pages do not differ beyond chance are merged. A template is rejected if
 most of its labelled pages are bad, smoothed so that a few labels do not decide
-and templates without labels pass.
+and templates without labels pass, and if these are a real share of all its pages.
 
 Everything is a DataFrame expression. The tree is built from distinct path
 shapes with their counts, not from single URLs, so a host with very many pages
@@ -14,6 +15,7 @@ is counted before anything is moved.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -27,6 +29,8 @@ DEPTH = 4
 LEAST_SHARE = 0.02
 #: Added bad and good pages when a template's share of bad pages is estimated.
 PRIOR_BAD, PRIOR_GOOD = 1.0, 3.0
+#: Pages with a bad label must make up this share of all pages of a rejected template.
+LEAST_BAD_SHARE = 0.2
 #: Standard errors by which a branch must differ from its siblings to stay apart.
 APART = 2.0
 #: Trees of up to this many path shapes are broadcast to the pages.
@@ -46,6 +50,10 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
+def _in_domain(host: Column, domain: str) -> Column:
+    return (host == domain) | host.endswith("." + domain)
+
+
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
     """The longest fitting rule as a struct of ``size``, ``rule`` and ``verdict``; null if none fits.
 
@@ -56,7 +64,7 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     fitting = []
     for rule, verdict in rules:
         domain, slash, rest = rule.partition("/")
-        fits = ((host == domain) | host.endswith("." + domain)) & path.startswith(slash + rest)
+        fits = _in_domain(host, domain) & path.startswith(slash + rest)
         found = F.struct(F.lit(len(rule)).alias("size"), F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))
         fitting.append(F.when(fits, found))
     return F.array_max(F.array(*fitting))
@@ -69,7 +77,21 @@ def _segment(level: int) -> Column:
     return F.array_join(F.slice(parts, level + 1, 1_000_000), "/")
 
 
-def path_templates(shapes: DataFrame) -> DataFrame:
+def _named(level: int, rules: Sequence[tuple[str, str]]) -> Column:
+    """Whether a rule for the host names the path's segment of this level."""
+    found = F.lit(False)
+    for rule, _ in rules:
+        domain, slash, rest = rule.partition("/")
+        parts = re.sub(r"[0-9]+", "#", slash + rest).split("/")
+        if level < len(parts) and any(parts[level:]):
+            # A segment that ends the rule may go on in the path.
+            whole = level == DEPTH or level == len(parts) - 1
+            start = "/".join(parts if whole else [*parts[: level + 1], ""])
+            found = found | (_in_domain(F.col("host"), domain) & F.col("shape").startswith(start))
+    return found
+
+
+def path_templates(shapes: DataFrame, rules: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Add ``template`` to distinct ``host`` and ``shape`` with ``n`` pages each."""
     out = shapes.withColumn("template", F.lit(""))
     for level in range(1, DEPTH + 1):
@@ -79,21 +101,21 @@ def path_templates(shapes: DataFrame) -> DataFrame:
         common = values.join(siblings, ["host", "template"]).where(F.col("_own") >= F.greatest(F.lit(2), F.col("_all") * LEAST_SHARE))
         common = common.select("host", "template", "_segment", F.lit(True).alias("_common"))
         out = out.join(common, ["host", "template", "_segment"], "left")
-        literal = (F.col("_segment") == "") | F.col("_common").isNotNull()
+        literal = (F.col("_segment") == "") | F.col("_common").isNotNull() | _named(level, rules)
         step = F.when(literal, F.col("_segment")).otherwise("*")
         out = out.withColumn("template", F.when(F.col("_segment") == "", F.col("template")).otherwise(F.concat("template", F.lit("/"), step)))
         out = saved(out.drop("_segment", "_common"))
     return out
 
 
-def bad_templates(shapes: DataFrame) -> DataFrame:
+def bad_templates(shapes: DataFrame, rules: Sequence[tuple[str, str]] = ()) -> DataFrame:
     """Each ``host`` and ``shape`` whose template is rejected.
 
     ``shapes`` has distinct ``host`` and ``shape`` with ``n`` pages, of which
-    ``labelled`` have a label and ``bad`` a bad one.
+    ``labelled`` have a label from ``rules`` and ``bad`` a bad one.
     """
-    placed = path_templates(shapes)
-    each = placed.groupBy("host", "template").agg(F.sum("labelled").alias("labelled"), F.sum("bad").alias("bad"))
+    placed = path_templates(shapes, rules)
+    each = placed.groupBy("host", "template").agg(*[F.sum(c).alias(c) for c in ("n", "labelled", "bad")])
     # Branches of one parent: the same template but for its first segment.
     each = each.withColumn("_parent", F.regexp_replace("template", r"^/[^/]*", "/*"))
     pooled = each.groupBy("host", "_parent").agg(F.sum("labelled").alias("_labelled"), F.sum("bad").alias("_bad"))
@@ -104,7 +126,7 @@ def bad_templates(shapes: DataFrame) -> DataFrame:
     alike = F.coalesce(alike, F.lit(False))
     bad, labelled = F.when(alike, F.col("_bad")).otherwise(F.col("bad")), F.when(alike, F.col("_labelled")).otherwise(F.col("labelled"))
     purity = (bad + PRIOR_BAD) / (labelled + PRIOR_BAD + PRIOR_GOOD)
-    rejected = each.where(purity > 0.5).select("host", "template")
+    rejected = each.where((purity > 0.5) & (F.col("bad") >= LEAST_BAD_SHARE * F.col("n"))).select("host", "template")
     return placed.join(rejected, ["host", "template"]).select("host", "shape")
 
 
@@ -125,7 +147,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
         F.count_if(ruled).alias("labelled"),
         F.count_if(F.col("_rule.verdict") == "block").alias("bad"),
     )
-    rejected = saved(bad_templates(saved(shapes)).select(F.col("host").alias("_host"), F.col("shape").alias("_of"), F.lit(True).alias("_bad")))
+    rejected = saved(bad_templates(saved(shapes), rules).select(F.col("host").alias("_host"), F.col("shape").alias("_of"), F.lit(True).alias("_bad")))
     if rejected.count() <= BROADCAST_SHAPES:
         rejected = F.broadcast(rejected)
     found = parts.join(rejected, (F.col("host") == F.col("_host")) & (F.col("_shape") == F.col("_of")), "left")

@@ -207,6 +207,16 @@ def test_url_rules_and_templates(spark):
     assert got[5] == ("net", "", None, "allow") and got[6][2:] == ("net/", "block")
 
 
+def test_rare_sections_are_not_judged_by_a_rule_for_another(spark):
+    urls = [f"http://big.org/news/{i}" for i in range(1000)] + [f"http://big.org/de/{i}" for i in range(6)]
+    urls += [f"http://big.org/{section}/{i}" for section in ("it", "es", "pt", "sv") for i in range(15)]
+    urls += [f"http://years.org/{year}/{i}" for year in range(2000, 2020) for i in range(10)]
+    frame = spark.createDataFrame([(u,) for u in urls], "url string")
+    rules = (("big.org/de/", "block"), ("years.org/2007/", "block"))
+    blocked = {r.url for r in url_filter.judge(frame, rules).where("verdict = 'block'").collect()}
+    assert blocked == {u for u in urls if "/de/" in u or "/2007/" in u}
+
+
 def test_main_text_leaves_out_the_template(spark):
     page = (
         "<html><head><title>t</title><script>var a='<p>no</p>'</script></head><body><nav><a href=/>Home</a></nav>"
