@@ -5,7 +5,8 @@ the reference, and every page's DOM tree is aligned to it by simple tree
 matching. Over all pages of the host, nodes with the same text everywhere are
 template, and so are nodes whose text is mostly links; the varying rest is
 content. Parts that are never content, such as menus, forms and comments, are
-known by their tags or by words in their class or id.
+known by their tags or by whole names in their class or id, unless they enclose
+the article itself.
 
 Runs of siblings with the same tag and class, such as paragraphs or list
 items, are one node for the alignment, so trees stay small for long pages.
@@ -41,6 +42,7 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE,
 )
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+_NUMBERS = re.compile(r"[-_]*[0-9]+")
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub "
@@ -50,7 +52,7 @@ _INLINE = frozenset(
 _CLOSES = {
     "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr",), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",),
 }
-_NEVER_CONTENT = frozenset("head title nav aside footer form button dialog menu".split())
+_NEVER_CONTENT = frozenset("head title nav aside footer button dialog menu".split())
 _NEVER_NAMED = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disclaimer "
     "footer header masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo related "
@@ -115,7 +117,7 @@ def parse(source: str) -> Page:
             links += tag == "a"
             continue
         parent = stack[-1][1]
-        names = " ".join(sorted({n.lower() for m in _NAMES.finditer(attributes) for n in re.findall(r"[A-Za-z]+", m[1] or m[2] or m[3] or "")}))
+        names = " ".join(sorted({n for m in _NAMES.finditer(attributes) for n in _NUMBERS.sub("", (m[1] or m[2] or m[3] or "").lower()).split()}))
         key = f"{tag} {names}".rstrip()
         node = last_child.get(parent)
         if node is None or page.keys[node] != key:
@@ -181,6 +183,19 @@ def _wrapper(text: str) -> dict:
     return json.loads(text)
 
 
+def _enclosing(page: Page) -> list[bool]:
+    """Whether each node encloses ``article`` or ``main`` or, on pages without these, most of the text."""
+    marked = [key.split(" ")[0] in _CONTENT for key in page.keys]
+    holds, size = [False] * len(marked), [0] * len(marked)
+    for node, _, _, text in page.texts:
+        size[node] += len(text.strip())
+    for node in range(len(marked) - 1, 0, -1):
+        parent = page.parents[node]
+        holds[parent] |= holds[node] or marked[node]
+        size[parent] += size[node]
+    return holds if any(marked) else [2 * n > size[0] for n in size]
+
+
 def main_text(source: str, wrapper: dict | None = None) -> str:
     """The main text of a page: its blocks in page order, one a line.
 
@@ -191,10 +206,12 @@ def main_text(source: str, wrapper: dict | None = None) -> str:
     template = set(wrapper["template"]) if wrapper else set()
     partner = _aligned(page, wrapper) if template else {}
     dropped, content = [False], [False]
+    enclosing = _enclosing(page)
     for node in range(1, len(page.keys)):
         tag, *names = page.keys[node].split(" ")
         within = content[page.parents[node]]
-        named = not _NEVER_NAMED.isdisjoint(names) or (tag == "header" and not within)
+        named = (tag == "form" or not _NEVER_NAMED.isdisjoint(names)) and not enclosing[node]
+        named = named or (tag == "header" and not within)
         out = dropped[page.parents[node]] or tag in _NEVER_CONTENT or named or partner.get(node) in template
         dropped.append(out)
         content.append(not out and (within or tag in _CONTENT))

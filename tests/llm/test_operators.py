@@ -230,6 +230,21 @@ def test_main_text_leaves_out_the_template(spark):
     assert got[8] == got[9] == "" and got[10] == "plain text" and len(got) == 11
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='no-sidebar'>{}</body>",
+        "<div id=page class='has-sidebar'>{}</div>",
+        "<form id=aspnetForm>{}</form>",
+        "<body class='widget'><div class='banner'>{}</div></body>",
+    ],
+)
+def test_names_and_forms_around_the_article_do_not_drop_it(page):
+    inner = "<div class='entry-header'><h1>Head</h1></div><p>Some long text</p><div class='sidebar'>no</div><form>no</form>"
+    assert main_text.main_text(page.format(f"<article>{inner}</article>")) == "Head\nSome long text"
+    assert main_text.main_text(page.format(inner)) == "Head\nSome long text"
+
+
 def test_word_scores_and_suffix_tree(docs, texts):
     counts = unigrams.word_counts(docs).cache()
     model = suffix_tree.learn(docs)
