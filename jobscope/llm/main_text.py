@@ -2,9 +2,9 @@
 
 Pages of one host are made from the same template. One page of each host is
 the reference, and every page's DOM tree is aligned to it by simple tree
-matching. Over all pages of the host, nodes with the same text everywhere are
-template, and so are nodes whose text is mostly links; the varying rest is
-content. Parts that are never content, such as menus, forms and comments, are
+matching. Texts that a node repeats over the different pages of the host are
+template, and so are nodes outside of articles whose text is mostly links; the
+rest is content. Copies of a page count once. Parts that are never content, such as menus, forms and comments, are
 known by their tags or by whole names in their class or id, unless they enclose
 the article itself.
 
@@ -14,6 +14,7 @@ items, are one node for the alignment, so trees stay small for long pages.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 
 from jobscope.llm.tables import saved
 
-#: A node is template if it has the reference's text on this share of the host's pages, and on so many pages.
+#: A node's text is template if this share of the host's different pages repeat it, and so many pages have the node.
 CONSTANT_SHARE = 0.8
 CONSTANT_PAGES = 5
 #: A node is a menu if links make up this share of its text over all pages of the host.
@@ -199,12 +200,12 @@ def _enclosing(page: Page) -> list[bool]:
 def main_text(source: str, wrapper: dict | None = None) -> str:
     """The main text of a page: its blocks in page order, one a line.
 
-    ``wrapper`` has the reference's tree and the numbers of its ``template``
-    nodes. White space within a block becomes one space; empty blocks are left out.
+    ``wrapper`` has the reference's tree, its ``constant`` texts by node and the
+    numbers of its ``menus``. Only a node's own text is left out for them. White space within a block becomes one space; empty blocks are left out.
     """
     page = parse(source)
-    template = set(wrapper["template"]) if wrapper else set()
-    partner = _aligned(page, wrapper) if template else {}
+    constant, menus = (wrapper["constant"], set(wrapper["menus"])) if wrapper else ({}, set())
+    partner = _aligned(page, wrapper) if constant or menus else {}
     dropped, content = [False], [False]
     enclosing = _enclosing(page)
     for node in range(1, len(page.keys)):
@@ -212,9 +213,13 @@ def main_text(source: str, wrapper: dict | None = None) -> str:
         within = content[page.parents[node]]
         named = (tag == "form" or not _NEVER_NAMED.isdisjoint(names)) and not enclosing[node]
         named = named or (tag == "header" and not within)
-        out = dropped[page.parents[node]] or tag in _NEVER_CONTENT or named or partner.get(node) in template
+        out = dropped[page.parents[node]] or tag in _NEVER_CONTENT or named
         dropped.append(out)
         content.append(not out and (within or tag in _CONTENT))
+    for node, (own, _, _) in page.by_node().items() if partner else ():
+        known = partner.get(node)
+        if (own and constant.get(str(known)) == own) or (known in menus and not content[node]):
+            dropped[node], content[node] = True, False
     blocks: dict[int, list[str]] = defaultdict(list)
     only = any(content[node] and text.strip() for node, _, _, text in page.texts)
     for node, block, _, text in page.texts:
@@ -247,42 +252,38 @@ def references(pages: DataFrame) -> DataFrame:
 
 
 def learn_wrappers(pages: DataFrame) -> DataFrame:
-    """Each ``host`` with its ``wrapper``: the reference's tree and which of its nodes are template.
+    """Each ``host`` with its ``wrapper``: the reference's tree, its constant texts and its menus.
 
-    All pages of a host are aligned and counted; each task sends sums only.
+    All pages of a host are aligned and counted, pages with equal texts once.
     Pages without a host have no wrapper.
     """
     known = saved(references(pages))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sums: dict[tuple[str, int], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
         for batch in batches:
+            rows = []
             for host, source, text in zip(batch["host"], batch["html"], batch["wrapper"], strict=True):
                 page, wrapper = parse(source), _wrapper(text)
-                partner = _aligned(page, wrapper)
-                for node, (own, size, links) in page.by_node().items():
-                    if own and node in partner:
-                        total = sums[host, partner[node]]
-                        same = own == wrapper["texts"].get(str(partner[node]))
-                        for i, more in enumerate((1, same, size, links)):
-                            total[i] += more
-            if len(sums) > 100_000:
-                yield pd.DataFrame([(*k, *v) for k, v in sums.items()], columns=names)
-                sums.clear()
-        if sums:
-            yield pd.DataFrame([(*k, *v) for k, v in sums.items()], columns=names)
-
-    names = ["host", "node", "n", "same", "size", "links"]
+                partner, own = _aligned(page, wrapper), page.by_node()
+                digest = hashlib.blake2b("\n".join(t for t, _, _ in own.values()).encode("utf-8", "replace"), digest_size=16).digest()
+                found = [(partner[k], t == wrapper["texts"].get(str(partner[k])), n, links) for k, (t, n, links) in own.items() if t and k in partner]
+                rows.append((host, digest, *([int(f[i]) for f in found] for i in range(4))))
+            yield pd.DataFrame(rows, columns=["host", "page", *names])
+
+    names = ["node", "same", "size", "links"]
     rows = _attach(pages.where(F.col("html").isNotNull()).select("host", "html"), known).where(F.col("wrapper").isNotNull())
-    counted = rows.mapInPandas(align, "host string, node int, n long, same long, size long, links long")
-    counted = counted.groupBy("host", "node").agg(*[F.sum(c).alias(c) for c in names[2:]])
+    aligned = rows.mapInPandas(align, "host string, page binary, " + ", ".join(f"{c} array<int>" for c in names))
+    different = aligned.groupBy("host", "page").agg(F.min(F.struct(*names)).alias("of"))
+    each = different.select("host", F.inline(F.arrays_zip(*[F.col(f"of.{c}").alias(c) for c in names]))).toDF("host", *names)
+    counted = each.groupBy("host", "node").agg(F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in names[1:]])
     constant = (F.col("n") >= CONSTANT_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("n"))
-    template = counted.where(constant | (F.col("links") > LINK_SHARE * F.col("size")))
-    template = template.groupBy("host").agg(F.collect_list("node").alias("template"))  # nodes of one page
-    kind = "parents array<int>, keys array<string>"
-    tree = F.from_json("wrapper", kind)
-    both = known.join(template, "host", "left").withColumn("template", F.coalesce("template", F.array().cast("array<int>")))
-    return both.select("host", F.to_json(F.struct(tree["parents"].alias("parents"), tree["keys"].alias("keys"), "template")).alias("wrapper"))
+    menu = F.col("links") > LINK_SHARE * F.col("size")
+    # These lists hold nodes of one page.
+    template = counted.groupBy("host").agg(*[F.collect_list(F.when(c, F.col("node"))).alias(n) for n, c in (("_same", constant), ("menus", menu))])
+    tree = F.from_json("wrapper", "parents array<int>, keys array<string>, texts map<string,string>")
+    both = known.join(template, "host", "left").select("host", tree.alias("tree"), *[F.coalesce(c, F.array().cast("array<int>")).alias(c) for c in ("_same", "menus")])
+    texts = F.map_filter("tree.texts", lambda node, _: F.array_contains("_same", node.cast("int")))
+    return both.select("host", F.to_json(F.struct("tree.parents", "tree.keys", texts.alias("constant"), "menus")).alias("wrapper"))
 
 
 def extract(pages: DataFrame, wrappers: DataFrame) -> DataFrame:

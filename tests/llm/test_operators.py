@@ -230,6 +230,16 @@ def test_main_text_leaves_out_the_template(spark):
     assert got[8] == got[9] == "" and got[10] == "plain text" and len(got) == 11
 
 
+def test_copies_and_reference_lists_are_not_template(spark):
+    page = "<p class=top>Our site</p><article><h1>{0}</h1><p>Text {0}</p><ul><li><a href=/1>Source of {0}</a></ul></article>"
+    rows = [(i, "h", page.format("copied" if i < 40 else f"own {i}")) for i in range(46)]
+    rows += [(100 + i, "g", f"<div class=note>{'Special' if i == 7 else 'Usual'} note</div><p>Text {i}</p>") for i in range(10)]
+    frame = spark.createDataFrame(rows, "page_id long, host string, html string")
+    got = {r.page_id: r.text for r in main_text.extract(frame, main_text.learn_wrappers(frame)).collect()}
+    assert got[3] == "copied\nText copied\nSource of copied" and got[44] == "own 44\nText own 44\nSource of own 44"
+    assert got[107] == "Special note\nText 7"
+
+
 @pytest.mark.parametrize(
     "page",
     [
