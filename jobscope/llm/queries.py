@@ -12,7 +12,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.llm import main_text, mixing, neighbours, packing, quality, similar_sets, suffix_tree, unigrams, url_filter
+from jobscope.llm import (
+    decontamination,
+    main_text,
+    mixing,
+    neighbours,
+    packing,
+    quality,
+    similar_sets,
+    suffix_tree,
+    unigrams,
+    url_filter,
+)
 from jobscope.llm.tables import saved
 
 #: Weights dealt to the sources in code-point order, over and over.
@@ -100,3 +111,17 @@ def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 percent of their runs of four words."""
     return similar_sets.similar_groups(read(spark, source_dir, "documents"), size=4, percent=85)
+
+
+def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document stand in benchmark items, and in which."""
+    docs = read(spark, source_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_overlaps(docs, read(spark, source_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,9 @@ _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _U64 = np.uint64
 
-_IS_SPACE = np.zeros(256, dtype=bool)
-_IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: Which bytes belong to words: by default all but space and the controls tab to carriage return.
+WORD_BYTES = np.ones(256, dtype=bool)
+WORD_BYTES[[0x20, *range(0x09, 0x0E)]] = False
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
@@ -41,29 +43,19 @@ def mix(h: np.ndarray) -> np.ndarray:
 _BYTE_HASH = mix(np.arange(1, 257, dtype=np.uint64) * _U64(_MULTIPLIER))
 
 
-class _Powers:
-    """Powers of the multiplier and of its inverse, kept for blocks of the usual size."""
-
-    kept: tuple[np.ndarray, np.ndarray] | None = None
-
-    @classmethod
-    def upto(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if cls.kept is not None and len(cls.kept[0]) >= n:
-            return cls.kept
-        size = max(n, BLOCK_BYTES) + 1
-        both = []
-        for base in (_MULTIPLIER, _INVERSE):
-            out = np.empty(size, dtype=np.uint64)
-            out[0], done, step = 1, 1, base & (2**64 - 1)
-            while done < size:  # double the filled part: x[done:2*done] = x[:done] * base**done
-                more = min(done, size - done)
-                out[done : done + more] = out[:more] * _U64(step)
-                done, step = done + more, step * step & (2**64 - 1)
-            both.append(out)
-        powers = (both[0], both[1])
-        if size <= BLOCK_BYTES + 1:
-            cls.kept = powers
-        return powers
+@lru_cache(maxsize=1)
+def _powers() -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the multiplier and of its inverse for every place of a block."""
+    both = []
+    for base in (_MULTIPLIER, _INVERSE):
+        out = np.empty(BLOCK_BYTES + 1, dtype=np.uint64)
+        out[0], done, step = 1, 1, base & (2**64 - 1)
+        while done < len(out):  # double the filled part: x[done:2*done] = x[:done] * base**done
+            more = min(done, len(out) - done)
+            out[done : done + more] = out[:more] * _U64(step)
+            done, step = done + more, step * step & (2**64 - 1)
+        both.append(out)
+    return both[0], both[1]
 
 
 @dataclass
@@ -83,8 +75,12 @@ class Block:
         return np.diff(self.offsets)
 
 
-def blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
-    """Cut a string column into words; ``lower`` folds A-Z (and no other letter) first."""
+def blocks(texts: pa.Array, lower: bool = False, word_bytes: np.ndarray = WORD_BYTES) -> Iterator[Block]:
+    """Cut a string column into words; ``lower`` folds A-Z (and no other letter) first.
+
+    ``word_bytes`` tells for each of the 256 bytes whether words hold it. All
+    bytes from 0x80 must be on one side, so that no character is cut.
+    """
     texts = texts.cast(pa.large_string()).fill_null("")
     if len(texts) == 0:
         return
@@ -97,13 +93,13 @@ def blocks(texts: pa.Array, lower: bool = False) -> Iterator[Block]:
         data = everything[bounds[first] : bounds[last]]
         if lower:
             data = _LOWER[data]
-        yield _block(first, data, bounds[first : last + 1] - bounds[first])
+        yield _block(first, data, bounds[first : last + 1] - bounds[first], word_bytes)
         first = last
 
 
-def _block(first: int, data: np.ndarray, bounds: np.ndarray) -> Block:
+def _block(first: int, data: np.ndarray, bounds: np.ndarray, word_bytes: np.ndarray) -> Block:
     n = len(data)
-    inside = ~_IS_SPACE[data]
+    inside = word_bytes[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[bounds] = True  # a text's first byte starts a word even after another text's last one
     before = np.empty(n, dtype=bool)
@@ -114,14 +110,35 @@ def _block(first: int, data: np.ndarray, bounds: np.ndarray) -> Block:
     after[-1:] = False
     after[:-1] = inside[1:]
     ends = np.flatnonzero(inside & (~after | edge[1:])) + 1
-    power, inverse = _Powers.upto(n)
-    total = np.empty(n + 1, dtype=np.uint64)
-    total[0] = 0
-    np.cumsum(_BYTE_HASH[data] * power[:n], out=total[1:])
-    hashes = mix((total[ends] - total[starts]) * inverse[starts])
+    hashes = _hashes(data, starts, ends)
     return Block(first, len(bounds) - 1, data, bounds, starts, ends, hashes, np.searchsorted(starts, bounds))
 
 
+def _hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash per word, found for words of up to ``BLOCK_BYTES`` bytes together at a time."""
+    power, inverse = _powers()
+    sums = np.empty(len(starts), dtype=np.uint64)
+    done = 0
+    while done < len(starts):
+        low = starts[done]
+        last = int(np.searchsorted(ends, low + BLOCK_BYTES, side="right"))
+        if last > done:
+            part = data[low : ends[last - 1]]
+            total = np.zeros(len(part) + 1, dtype=np.uint64)
+            np.cumsum(_BYTE_HASH[part] * power[: len(part)], out=total[1:])
+            a, b = starts[done:last] - low, ends[done:last] - low
+            sums[done:last] = (total[b] - total[a]) * inverse[a]
+        else:  # one word that is longer than a block
+            last, found, scale = done + 1, 0, 1
+            for at in range(low, ends[done], BLOCK_BYTES):
+                part = data[at : min(at + BLOCK_BYTES, ends[done])]
+                found += int((_BYTE_HASH[part] * power[: len(part)]).sum(dtype=np.uint64)) * scale
+                scale = scale * int(power[BLOCK_BYTES]) % 2**64
+            sums[done] = found % 2**64
+        done = last
+    return mix(sums)
+
+
 def shingles(block: Block, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every run of ``size`` words, and the offsets of each text's runs.
 
