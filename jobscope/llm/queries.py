@@ -19,6 +19,7 @@ from jobscope.llm import (
     neighbours,
     packing,
     quality,
+    ranked_search,
     similar_sets,
     suffix_tree,
     unigrams,
@@ -125,3 +126,9 @@ def benchmark_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def documents_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    docs = read(spark, source_dir, "documents")
+    return ranked_search.rank(docs, read(spark, source_dir, "benchmark"), k=50)
