@@ -18,6 +18,7 @@ from jobscope.llm import (
     mixing,
     neighbours,
     packing,
+    phrases,
     quality,
     ranked_search,
     similar_sets,
@@ -132,3 +133,8 @@ def documents_per_item(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 50 documents that match each benchmark item best."""
     docs = read(spark, source_dir, "documents")
     return ranked_search.rank(docs, read(spark, source_dir, "benchmark"), k=50)
+
+
+def common_phrases(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words most prefer each other's company."""
+    return phrases.collocations(read(spark, source_dir, "documents"), least=100, depth=5, kept=2000)
