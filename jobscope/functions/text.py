@@ -36,9 +36,20 @@ def skill_tokens(skills: Column | str, separator: str = ",") -> Column:
     return F.split(_col(skills), re.escape(separator), -1)
 
 
+def trim_white_space(text: Column | str) -> Column:
+    """Trim white space of any kind (Unicode, no-break spaces included) at both ends."""
+    return F.regexp_replace(_col(text), r"(?U)^\s+|\s+$", "")
+
+
+def word_set(text: Column | str) -> Column:
+    """The distinct lower-cased words of a text: its longest runs of letters and numbers; none for null."""
+    words = F.regexp_extract_all(F.lower(_col(text)), F.lit(r"[\p{L}\p{N}]+"), F.lit(0))
+    return F.coalesce(F.array_distinct(words), F.array().cast("array<string>"))
+
+
 def normalize_skill(token: Column | str) -> Column:
     """Trim white space of any kind (Unicode, no-break spaces included) at both ends and lower-case a skill token."""
-    return F.lower(F.regexp_replace(_col(token), r"(?U)^\s+|\s+$", ""))
+    return F.lower(trim_white_space(token))
 
 
 def years_exp_min(years_exp: Column | str) -> Column:

@@ -107,7 +107,7 @@ class SuffixAutomaton:
             vocabulary, np.unique(np.concatenate([*pairs, np.empty(0, np.int64)])), edges[order], targets[order],
             np.array(link), np.array(longest), window, shortest, window_of, item_of, np.empty(0, np.int64),
             np.zeros(len(link) + 1, np.int64),
-        )
+        )
         # The items run through their own automaton to learn who holds which window. A short item
         # inside another one is no window of that one.
         states, items_at, _ = out.occurrences(codes, offsets)

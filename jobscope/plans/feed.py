@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from jobscope.operators import feed, history
+from jobscope.operators import feed, history, similar
 from jobscope.operators.current_table import merge_into_table, read_current
 from jobscope.plans.output import source_key
 from jobscope.session import table_path
@@ -28,6 +28,12 @@ def upsert_current_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_current(spark, path)
 
 
+def similar_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every live posting the five other live postings most like it in title and skills."""
+    live = feed.current_postings(feed.latest_events(read_feed(spark, source_dir)))
+    return similar.similar_postings(live)
+
+
 def posting_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every version of every posting with the time it was valid, to look up any past state."""
     return history.posting_history(read_feed(spark, source_dir))

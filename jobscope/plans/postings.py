@@ -10,7 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from jobscope.operators import cleaning, clustering, encoding, experience, profiling, ranking, sketches, skills
+from jobscope.operators import (
+    bundles,
+    cleaning,
+    clustering,
+    encoding,
+    experience,
+    families,
+    profiling,
+    ranking,
+    sketches,
+    skills,
+    standardize,
+)
 from jobscope.plans.output import save_table
 from jobscope.schema import POSTING_COLUMNS
 from jobscope.session import materialized
@@ -327,3 +339,21 @@ def approx_years_exp_quantiles(spark: SparkSession, source_dir: str) -> DataFram
 def company_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
     """Company names that differ only in case or surrounding spaces, with postings per spelling."""
     return ranking.company_name_variants(_jobs(spark, source_dir))
+
+
+# Wording: spellings, bundles of skills and families of titles.
+
+
+def standardize_postings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Cleaned postings with spelling variants in one common form, so that rankings don't split them."""
+    return standardize.standardize(_jobs_for_reuse(spark, source_dir))
+
+
+def skill_bundles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sets of skills, of any size, that at least one percent of the cleaned postings ask for together."""
+    return bundles.skill_bundles(_jobs(spark, source_dir))
+
+
+def title_families(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every job title with the family of similarly worded titles that it belongs to."""
+    return families.title_families(_jobs(spark, source_dir))
