@@ -5,7 +5,8 @@ sequences and a rest; the rests are packed first-fit decreasing: the longest
 piece first, each into the first sequence with room. A tournament tree over
 the free room of all sequences finds that one in logarithmic time. Packing
 runs independently in groups of pieces that are dealt at random, so groups
-have a bounded size and look alike, and their number grows with the corpus.
+have a bounded size and look alike, and their number grows with the corpus. Only the
+lengths of pieces are packed; token ids are joined to their places afterwards.
 """
 
 from __future__ import annotations
@@ -91,20 +92,20 @@ def largest_id(definition: str) -> int:
     return max([END_ID, *found["model"]["vocab"].values(), *(t["id"] for t in found.get("added_tokens") or [])])
 
 
-def cut_into_pieces(docs: DataFrame, definition: str, length: int = 2048, keep_ids: bool = False, id_bytes: int = 0) -> DataFrame:
+def cut_into_pieces(docs: DataFrame, definition: str, length: int = 2048, id_bytes: int = 0) -> DataFrame:
     """One row per piece of at most ``length`` ids of each row's ``text``.
 
     ``definition`` is the JSON text of a tokenizer that drops white space and
     never joins text across it. Returns ``doc_id``, ``start`` (the document's
     ids before the piece), ``length``, ``ids_crc32`` (of the ids as
-    little-endian unsigned 32-bit numbers), ``doc_tokens`` and, with
-    ``keep_ids``, ``ids``: an array or, with ``id_bytes``, the ids in so many
-    little-endian bytes each, which take less room on disk. A null or empty text has the end id only. Copies of
-    a row are separate documents with equal ids.
+    little-endian unsigned 32-bit numbers), ``doc_tokens``, with ``id_bytes``
+    also ``ids`` in so many little-endian bytes each, and ``piece``, a number of
+    the piece's own. A null or empty text has the end id only. Copies of a row
+    are separate documents with equal ids. The result is a saved table.
     """
     kind = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long"
-    schema += (", ids binary" if id_bytes else ", ids array<int>") if keep_ids else ""
+    schema += ", ids binary" if id_bytes else ""
     shipped = docs.sparkSession.sparkContext.broadcast(definition)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,19 +120,17 @@ def cut_into_pieces(docs: DataFrame, definition: str, length: int = 2048, keep_i
                         piece = own[start : start + length]
                         owner.append(block.first + i)
                         rows.append((start, len(piece), zlib.crc32(piece.tobytes()), len(own)))
-                        if keep_ids:
-                            kept.append(piece)
+                        if id_bytes:
+                            kept.append(piece.astype(f"<u{id_bytes}").tobytes())
                 columns = [batch["doc_id"].take(pa.array(owner, pa.int64()))]
                 columns += [pa.array(c, pa.int64()) for c in zip(*rows, strict=True)]
-                if keep_ids and id_bytes:
-                    columns.append(pa.array([piece.astype(f"<u{id_bytes}").tobytes() for piece in kept], pa.binary()))
-                elif keep_ids:
-                    ends = np.cumsum([0, *map(len, kept)]).astype(np.int32)
-                    columns.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(kept).astype(np.int32))))
+                if id_bytes:
+                    columns.append(pa.array(kept, pa.binary()))
                 names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "ids"][: len(columns)]
                 yield pa.RecordBatch.from_arrays(columns, names=names)
 
-    return docs.select("doc_id", "text").mapInArrow(run, schema)
+    pieces = docs.select("doc_id", "text").mapInArrow(run, schema)
+    return saved(pieces.withColumn("piece", F.monotonically_increasing_id()))
 
 
 def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
@@ -166,46 +165,59 @@ def first_fit_decreasing(lengths: np.ndarray, room: int) -> tuple[np.ndarray, np
     return sequence, offset
 
 
-def pack(pieces: DataFrame, length: int = 2048, group_pieces: int = GROUP_PIECES, id_bytes: int = 0) -> DataFrame:
-    """Add ``sequence_id`` and ``offset`` to pieces with ``doc_id``, ``start`` and ``length``.
+def pack(pieces: DataFrame, length: int = 2048, group_pieces: int = GROUP_PIECES) -> DataFrame:
+    """Add ``sequence_id`` and ``offset`` to pieces with ``piece`` and ``length``.
 
-    ``pieces`` is read twice, so it should be a table or a checkpoint. Pieces
-    in one sequence follow each other without a gap from offset 0. ``ids`` that
-    were kept in ``id_bytes`` each become arrays.
+    ``pieces`` is read twice, so it should be a table or a checkpoint, and have
+    small columns only. Pieces in one sequence follow each other without a gap
+    from offset 0.
     """
     n_groups = max(1, -(-pieces.count() // group_pieces))
-    schema = ", ".join(f"`{f.name}` {'array<int>' if id_bytes and f.name == 'ids' else f.dataType.simpleString()}" for f in pieces.schema.fields)
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields)
     schema += ", sequence_id long, offset long"
 
     def run(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        worker_tokenizer.cache_clear()  # its memory is needed for the ids
-        group = group.sort_values(["length", "doc_id", "start"], ascending=[False, True, True], kind="stable")
+        group = group.sort_values(["length", "piece"], ascending=[False, True], kind="stable")
         sequence, offset = first_fit_decreasing(group["length"].to_numpy(), length)
         group["sequence_id"] = sequence + (int(key[0]) << 32)
         group["offset"] = offset
-        if id_bytes:
-            group["ids"] = [np.frombuffer(x, f"<u{id_bytes}").astype(np.int32) for x in group["ids"]]
         return group.drop(columns="_group")
 
-    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("doc_id", "start", F.lit(7)), F.lit(n_groups)))
+    dealt = pieces.withColumn("_group", F.pmod(F.xxhash64("piece"), F.lit(n_groups)))
     return dealt.groupBy("_group").applyInPandas(run, schema)
 
 
 def pack_documents(docs: DataFrame, definition: str, length: int = 2048) -> DataFrame:
-    """Tokenise and pack: one row per piece, with its ``ids`` and its place in a sequence."""
-    id_bytes = 2 if largest_id(definition) < 1 << 16 else 4
-    return pack(saved(cut_into_pieces(docs, definition, length, keep_ids=True, id_bytes=id_bytes)), length, id_bytes=id_bytes)
+    """Tokenise and pack: one row per piece, with its place in a sequence but without its ids."""
+    return pack(cut_into_pieces(docs, definition, length), length).drop("piece")
 
 
-def sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence, from packed pieces that kept their ``ids``.
+def sequences(docs: DataFrame, definition: str, length: int = 2048) -> DataFrame:
+    """Tokenise and pack: one row per sequence of up to ``length`` ids.
 
     Returns ``sequence_id``, ``ids`` and ``pieces``, which tells for each
     stretch of the ids its ``offset``, ``length``, ``doc_id`` and ``start``.
     """
-    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
-    whole = packed.groupBy("sequence_id").agg(parts.alias("parts"))
-    return whole.select("sequence_id", F.flatten("parts.ids").alias("ids"), F.transform("parts", lambda p: p.dropFields("ids")).alias("pieces"))
+    id_bytes = 2 if largest_id(definition) < 1 << 16 else 4
+    pieces = cut_into_pieces(docs, definition, length, id_bytes)
+    places = pack(pieces.select("piece", "length", "doc_id", "start"), length)
+    placed = places.join(pieces.select("piece", F.col("ids").alias("_ids")), "piece")
+    parts = F.array_sort(F.collect_list(F.struct("offset", "length", "doc_id", "start", "_ids")))
+    whole = placed.groupBy("sequence_id").agg(parts.alias("parts"))
+    whole = whole.select("sequence_id", F.col("parts._ids").alias("ids"), F.transform("parts", lambda p: p.dropFields("_ids")).alias("pieces"))
+    schema = whole.schema["pieces"].dataType.simpleString()
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 500):
+                part = batch.slice(first, 500)
+                stored = [b"".join(x) for x in part["ids"].to_pylist()]
+                ends = np.cumsum([0, *(len(x) // id_bytes for x in stored)]).astype(np.int32)
+                ids = pa.array(np.frombuffer(b"".join(stored), f"<u{id_bytes}").astype(np.int32))
+                columns = [part["sequence_id"], pa.ListArray.from_arrays(pa.array(ends), ids), part["pieces"]]
+                yield pa.RecordBatch.from_arrays(columns, names=["sequence_id", "ids", "pieces"])
+
+    return whole.mapInArrow(run, f"sequence_id long, ids array<int>, pieces {schema}")
 
 
 def read_definition(path: str) -> str:

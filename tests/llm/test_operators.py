@@ -111,13 +111,13 @@ def test_packing_round_trip(docs, texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     whole = Tokenizer.from_file(path)
     ids = {i: np.array([*whole.encode(t or "", add_special_tokens=False).ids, 1], "<u4") for i, t in enumerate(texts)}
-    pieces = packing.cut_into_pieces(docs, packing.read_definition(path), 256, keep_ids=True).cache()
+    pieces = packing.cut_into_pieces(docs, packing.read_definition(path), 256, id_bytes=4)
     packed = packing.pack(pieces, 256, group_pieces=100).toPandas()
     filled = defaultdict(int)
     seen = Counter()
     for r in packed.sort_values(["sequence_id", "offset"]).itertuples():
         part = ids[r.doc_id][r.start : r.start + r.length]
-        assert r.ids_crc32 == zlib.crc32(part.tobytes()) and r.doc_tokens == len(ids[r.doc_id]) and list(r.ids) == part.tolist()
+        assert r.ids_crc32 == zlib.crc32(part.tobytes()) and r.doc_tokens == len(ids[r.doc_id]) and r.ids == part.tobytes()
         assert r.offset == filled[r.sequence_id]
         filled[r.sequence_id] += r.length
         seen[r.doc_id] += r.length
@@ -284,3 +284,27 @@ def test_quality_learns_from_other_documents(spark):
     assert ((scored.score >= 0.5) == (scored.quality == 1)).mean() > 0.95
     empty = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
     assert len({r.score for r in quality.add_scores(empty, trees).collect()}) == 1
+
+
+def test_whole_pipeline(spark, data_dir):
+    """Every stage takes effect, and each kept document comes out whole."""
+    from tokenizers import Tokenizer
+
+    folder = f"{data_dir}/sf0.001"
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    good = corpus_pipeline.keep_good_texts(spark, docs, folder)
+    roots = {r.doc_id: r.component_id for r in similar_sets.similar_groups(good).collect()}
+    texts = {r.doc_id: r.text for r in good.collect()}
+    assert 0 < len(texts) < docs.count()
+    whole = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids, tokens = {}, Counter()
+    for row in corpus_pipeline.run(spark, folder).collect():
+        assert len(row.ids) == sum(p.length for p in row.pieces) <= 2048
+        for p in row.pieces:
+            assert roots[p.doc_id] == p.doc_id
+            if p.doc_id not in ids:
+                ids[p.doc_id] = [*whole.encode(texts[p.doc_id] or "", add_special_tokens=False).ids, 1]
+            assert row.ids[p.offset : p.offset + p.length] == ids[p.doc_id][p.start : p.start + p.length]
+            tokens[p.doc_id] += p.length
+    repeats = {tokens[i] / len(ids[i]) for i in ids}
+    assert repeats <= {1.0, 2.0, 3.0} and len(ids) > 10
