@@ -46,7 +46,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFr
 
 def pack_texts(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Tokenise the documents and put them together to sequences of up to 2048 token ids."""
-    return packing.sequences(packing.pack_documents(docs, queries.tokenizer_definition()))
+    return packing.sequences(docs, queries.tokenizer_definition())
 
 
 STAGES = [
