@@ -3,6 +3,9 @@
 import datetime as dt
 import os
 
+import pytest
+
+from jobscope.operators import current_table
 from jobscope.operators.current_table import merge_into_table, read_current
 from jobscope.operators.profiling import column_profile
 from jobscope.plans import postings, streams
@@ -95,6 +98,32 @@ def test_current_table_merges_in_any_order(spark, scratch_dir):
     assert read_current(spark, f"{scratch_dir}/none").count() == 0
 
 
+@pytest.mark.parametrize("written", [False, True])
+def test_a_merge_that_stops_loses_nothing(spark, scratch_dir, monkeypatch, written):
+    """A merge stops while it replaces the parts, or after that but before the table's log has it."""
+    path = f"{scratch_dir}/table"
+    for day in (1, 2):  # both slots of the part have been used
+        merge_into_table(spark.createDataFrame([_event(day, day, "upsert", day, f"day {day}")], FEED_SCHEMA), path, buckets=1)
+    before = [(1, "day 1"), (2, "day 2")]
+    write = current_table._write_parts
+
+    def stop(merged, table):
+        if written:
+            write(merged, table)
+        else:  # the old files of the slot are gone, and only some of the new ones are there
+            write(merged.where("posting_id = 3"), table)
+        raise RuntimeError("lost")
+
+    events = spark.createDataFrame([_event(3, 3, "upsert", 3, "day 3"), _event(4, 1, "delete", 4)], FEED_SCHEMA)
+    with monkeypatch.context() as patch:
+        patch.setattr(current_table, "_write_parts", stop)
+        with pytest.raises(RuntimeError):
+            merge_into_table(events, path, buckets=1)
+    assert sorted((r.posting_id, r.Title) for r in read_current(spark, path).collect()) == before
+    merge_into_table(events, path, buckets=1)
+    assert sorted((r.posting_id, r.Title) for r in read_current(spark, path).collect()) == [(2, "day 2"), (3, "day 3")]
+
+
 def test_stream_job_continues_in_its_folder(spark, data_dir, scratch_dir):
     source, folder = f"{data_dir}/odd", f"{scratch_dir}/progress"
     once = sorted(streams.stream_late_events(spark, source, folder).collect())
