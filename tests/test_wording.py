@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from jobscope.operators import similar, standardize
+from jobscope.operators import bundles, similar, standardize
 from jobscope.operators.cleaning import clean
 from jobscope.plans import feed, postings
 from jobscope.schema import POSTING_COLUMNS, POSTINGS_DDL
@@ -84,6 +84,19 @@ def test_skill_bundles(spark, source_dir, jobs):
     assert all(math.isclose(r.share_pct, 100 * r.postings / len(sets)) for r in got)
 
 
+def test_bundles_over_many_blocks(spark, monkeypatch):
+    """Counts of bundles add up over blocks, and no posting is lost at their edges."""
+    monkeypatch.setattr(bundles, "BLOCK_BITS", 600)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "50")
+    try:
+        rows = [("t", "c", "l", "", "", "", "", ",".join(f"S{k}" for k in range(1, 7) if i % k == 0)) for i in range(1000)]
+        got = {r.bundle: r.postings for r in bundles.skill_bundles(spark.createDataFrame(rows, POSTINGS_DDL)).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    sets = [c for size in range(2, 7) for c in combinations(range(1, 7), size)]
+    assert got == {", ".join(f"s{k}" for k in c): len(range(0, 1000, math.lcm(*c))) for c in sets}
+
+
 def test_title_families(spark, source_dir, jobs):
     got = postings.title_families(spark, source_dir).collect()
     counts = Counter(job[0] for job in jobs)
