@@ -25,7 +25,7 @@ from jobscope.operators import (
 )
 from jobscope.plans.output import save_table
 from jobscope.schema import POSTING_COLUMNS
-from jobscope.session import materialized
+from jobscope.session import materialized, stored
 from jobscope.sources.posting_files import read_posting_export
 from jobscope.sources.tables import read_postings, read_postings_as_stored
 
@@ -346,7 +346,7 @@ def company_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def standardize_postings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cleaned postings with spelling variants in one common form, so that rankings don't split them."""
-    return standardize.standardize(_jobs_for_reuse(spark, source_dir))
+    return standardize.standardize(stored(_jobs(spark, source_dir), "cleaned-postings"))
 
 
 def skill_bundles(spark: SparkSession, source_dir: str) -> DataFrame:

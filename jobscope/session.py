@@ -51,3 +51,10 @@ def materialized(df: DataFrame) -> DataFrame:
     """The rows of ``df``, computed once and written to the checkpoint folder, for results that are read twice."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """As :func:`materialized`, but written as Parquet, which takes a fraction of the space for wide rows of text."""
+    path = fresh_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -66,6 +66,13 @@ def test_standardizing_twice_changes_nothing(spark, monkeypatch, sent):
     assert {tuple(r) for r in standardize.standardize(once).collect()} == found
 
 
+def test_standardizing_moves_rows_once(spark):
+    """With few variants, rows are only moved to find repeats."""
+    rows = [("t", c, "l", "", "", "y", "Egypt", "SQL, sql,Java") for c in ("Acme", "acme", "Birch")]
+    out = standardize.standardize(spark.createDataFrame(rows, POSTINGS_DDL))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+
+
 def test_skill_bundles(spark, source_dir, jobs):
     sets = [{p.strip().lower() for p in job[-1].split(",")} - {""} for job in jobs]
     least = math.ceil(len(sets) / 100)
