@@ -74,7 +74,7 @@ def _neighbours(placed: DataFrame, reach: int, k: int) -> DataFrame:
 
 def _best(found, k: int):
     """The first ``k`` of an array of (negative similarity, id) structs without repeats, nearest first."""
-    return F.slice(F.array_sort(F.array_distinct(found)), 1, k)
+    return F.slice(F.sort_array(F.array_distinct(found)), 1, k)
 
 
 def similar_postings(live: DataFrame, k: int = 5, orders: int = ORDERS, neighbours: int = NEIGHBOURS) -> DataFrame:
@@ -92,13 +92,15 @@ def similar_postings(live: DataFrame, k: int = 5, orders: int = ORDERS, neighbou
     postings = materialized(hashed.where(F.size("words") > 0))
     n_tasks = max(1, -(-postings.count() * orders // SORTED_ROWS))
 
-    shuffled = F.array_sort(F.transform("words", lambda w: F.xxhash64(w, F.col("order"))))
+    shuffled = F.sort_array(F.transform("words", lambda w: F.xxhash64(w, F.col("order"))))
     placed = postings.withColumn("order", F.explode(F.sequence(F.lit(1), F.lit(orders))))
     placed = placed.withColumn("first", F.slice(shuffled, 1, SORTED_WORDS))
     placed = placed.repartitionByRange(n_tasks, "order", "first", "posting_id")
     placed = placed.sortWithinPartitions("order", "first", "posting_id").select("order", "posting_id", "words")
-    near = _neighbours(placed, neighbours, k)
-    best = near.groupBy("posting_id").agg(_best(F.collect_list(F.struct("far", "id")), k).alias("found"))
+    # Most neighbours are found in several orders. Repeats go first, as plain numbers, before lists are made.
+    near = _neighbours(placed, neighbours, k).repartition("posting_id").groupBy("posting_id", "id").agg(F.min("far").alias("far"))
+    nearest = F.slice(F.sort_array(F.collect_list(F.struct("far", "id"))), 1, k)
+    best = materialized(near.groupBy("posting_id").agg(nearest.alias("found")))
     # At the edge of a task a posting may have few neighbours. Some fixed postings make up for it.
     spare = postings.orderBy("posting_id").limit(k + 1).agg(F.collect_list(F.struct("posting_id", "words")).alias("spare"))
     short = postings.join(best, "posting_id", "left").where(F.coalesce(F.size("found"), F.lit(0)) < k)

@@ -164,3 +164,10 @@ def test_few_or_equal_postings(spark):
     assert len(got) == 1500 and all(r.similarity == 1.0 for r in got)
     assert similar.similar_postings(spark.createDataFrame([], schema)).count() == 0
 
+
+def test_neighbours_are_compared_once(spark):
+    """The lists of neighbours are read twice, but only made once."""
+    live = [(i, f"Nurse {i % 7}", "care, night shift") for i in range(50)]
+    got = similar.similar_postings(spark.createDataFrame(live, "posting_id long, Title string, Skills string"))
+    assert "MapInArrow" not in got._jdf.queryExecution().executedPlan().toString()
+    assert got.count() == 250
