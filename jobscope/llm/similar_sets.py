@@ -43,15 +43,18 @@ def _common_shingles(docs: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
         held: list[np.ndarray] = []
 
         def repeated() -> pa.RecordBatch:
-            seen, n = np.unique(np.concatenate(held), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(seen[n > 1].view(np.int64)), pa.array(n[n > 1])], names=["token", "n"])
+            tokens = np.concatenate(held)
+            held.clear()
+            tokens.sort()  # in place, as there are many and few are repeated
+            same = np.concatenate([[False], tokens[1:] == tokens[:-1], [False]])  # as the token before
+            first, last = np.flatnonzero(~same[:-1] & same[1:]), np.flatnonzero(same[:-1] & ~same[1:])
+            return pa.RecordBatch.from_arrays([pa.array(tokens[first].view(np.int64)), pa.array(last - first + 1)], names=["token", "n"])
 
         for batch in batches:
             for block in words.blocks(batch["text"], lower=True):
                 held.append(words.sorted_sets(*words.shingles(block, size))[0])
                 if sum(map(len, held)) > 2_000_000:
                     yield repeated()
-                    held = []
         if held:
             yield repeated()
 

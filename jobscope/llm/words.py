@@ -18,8 +18,8 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-#: Bytes of text that are hashed at once.
-BLOCK_BYTES = 1 << 20
+#: Bytes of text that are hashed at once. Each Python worker needs about 50 times as much memory for it.
+BLOCK_BYTES = 1 << 18
 
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 5
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)

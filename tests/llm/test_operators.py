@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
@@ -60,6 +61,17 @@ def test_words_are_cut_and_hashed_alike_everywhere(texts):
     assert n == len(texts) - 3 and len(set(found.values())) == len(found)
 
 
+def test_hashing_many_texts_takes_little_memory():
+    column = pa.array(["some words of text " * 100] * 4000)
+    list(words.blocks(column.slice(0, 1)))  # makes the tables that all blocks share
+    tracemalloc.start()
+    for block in words.blocks(column, lower=True):
+        words.shingles(block, 5)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+
+
 @pytest.mark.parametrize(("size", "percent"), [(4, 85), (5, 80), (2, 50)])
 def test_similar_groups_equal_brute_force(docs, texts, size, percent):
     sets = []
