@@ -8,10 +8,11 @@ step to the left; the suffix order tells the interval of the phrase without its
 last word that each new one lies in, so a phrase is known by both its left and
 its right extensions. Counts of the shards are summed by Spark.
 
-A phrase is only frequent if all of its neighbouring pairs are, and a pair only
-if both words are. So words are counted first, then pairs of frequent words,
-then phrases of frequent pairs. What is frequent goes to the tasks as a bit map
-of fixed size: a bit that is set by chance costs time but changes no result.
+A phrase is only frequent if all shorter phrases in it are. So words are counted
+first, then pairs of frequent words, then triples of frequent pairs, by their
+hashes alone, and at last the phrases whose pairs and triples are all frequent.
+What is frequent goes to the tasks as a bit map of fixed size: a bit that is set
+by chance costs time but changes no result.
 """
 
 from __future__ import annotations
@@ -125,6 +126,10 @@ def _pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return words.mix(first * _U64(0x9E3779B97F4A7C15) + second)
 
 
+def _triple_ids(found: np.ndarray) -> np.ndarray:
+    return _pair_ids(_pair_ids(found[:, 0], found[:, 1]), found[:, 2])
+
+
 class PhraseIndex:
     """An FM-index of word ids, in which 0 parts phrases, for phrases of up to ``depth`` words."""
 
@@ -217,8 +222,23 @@ def frequent_phrases(docs: DataFrame, frequent_words: DataFrame, least: int, dep
         joined[second] = _is_set(known_pairs.value, _pair_ids(ids[second - 1], ids[second]))
         return _runs(ids, joined)
 
+    def count_triples(text: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for found, counts in PhraseIndex(text, 3).phrases(3):
+            if found.shape[1] == 3:
+                yield pa.RecordBatch.from_arrays([pa.array(_triple_ids(found).view(np.int64)), pa.array(counts)], names=["id", "n"])
+
+    known_triples = None
+    if depth > 2:
+        triples = _count_in_shards(docs, of_frequent_pairs, count_triples, "id long, n long")
+        triples = triples.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+        known_triples = spark.sparkContext.broadcast(bit_map(triples))
+
     def count_phrases(text: np.ndarray) -> Iterator[pa.RecordBatch]:
         for found, counts in PhraseIndex(text, depth).phrases(depth):
+            good = np.ones(len(found), dtype=bool)
+            for i in range(found.shape[1] - 2):
+                good &= _is_set(known_triples.value, _triple_ids(found[:, i : i + 3]))
+            found, counts = found[good], counts[good]
             yield pa.RecordBatch.from_arrays([_binary(found), pa.array(counts)], names=["phrase", "n"])
 
     counted = _count_in_shards(docs, of_frequent_pairs, count_phrases, "phrase binary, n long")

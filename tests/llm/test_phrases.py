@@ -74,6 +74,17 @@ def test_a_full_bit_map_changes_nothing(spark, docs):
     assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, full.collect()))
 
 
+def test_only_phrases_of_frequent_triples_are_shuffled(spark, monkeypatch):
+    made, count = [], phrases._count_in_shards
+    monkeypatch.setattr(phrases, "_count_in_shards", lambda *a: made.append(count(*a)) or made[-1])
+    rng = random.Random(1)
+    texts = [("en", " ".join(rng.choices("abcdefghij", k=1000)), 0) for _ in range(30)]  # each pair 300 times, each triple 30 times
+    df = spark.createDataFrame(texts, DOCS)
+    found = phrases.frequent_phrases(df, phrases.count_words(df), 100, 5)
+    assert found.count() == 100
+    assert made[-1].where("octet_length(phrase) > 16").count() == 0
+
+
 @pytest.mark.parametrize("depth", [2, 3, 5, 7])
 def test_index_counts_phrases(depth):
     text = np.random.default_rng(depth).integers(0, 4, 500).astype(np.uint64) * np.uint64(2**62 + 1)
