@@ -16,6 +16,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
@@ -32,13 +33,26 @@ END_ID = 1
 GROUP_PIECES = 20_000
 #: Words whose ids a Python worker remembers.
 REMEMBERED_WORDS = 1_500_000
+#: Stands between words that are encoded together; texts hardly ever hold it.
+MARK = "\0"
+#: Words that are encoded together. The tokenizer takes longer for each word of a very long text.
+JOINED_WORDS = 100
+
+
+def _appended(values: np.ndarray, used: int, more: np.ndarray) -> np.ndarray:
+    """``values`` with ``more`` after the first ``used``; the room doubles, so that old values are rarely copied."""
+    if used + len(more) > len(values):
+        values = np.concatenate([values[:used], np.zeros(used + 2 * len(more), values.dtype)])
+    values[used : used + len(more)] = more
+    return values
 
 
 class WordTokenizer:
     """Ids of whole columns for a tokenizer that never joins text across white space.
 
     Each distinct word is encoded once and remembered by its 64-bit hash;
-    texts are then put together from the remembered ids.
+    texts are then put together from the remembered ids. New words are encoded
+    many at a time, with a mark between them whose id tells where each one ends.
     """
 
     def __init__(self, definition: str):
@@ -46,21 +60,34 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.mark = self.tokenizer.encode(MARK, add_special_tokens=False).ids
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[int, int] = {}
-        self.starts = np.zeros(0, dtype=np.int64)
-        self.lengths = np.zeros(0, dtype=np.int64)
+        self.n_ids = 0
+        self.bounds = np.zeros(1, dtype=np.int64)  # word i has the ids bounds[i] .. bounds[i + 1]
         self.ids = np.zeros(0, dtype=np.uint32)
 
+    def encode_words(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words, one after another, and how many each word has."""
+        if len(self.mark) == 1:
+            lines = [f" {MARK} ".join(texts[i : i + JOINED_WORDS]) for i in range(0, len(texts), JOINED_WORDS)]
+            found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.concatenate([np.array(e.ids + self.mark, dtype=np.uint32) for e in found])
+            marks = np.flatnonzero(ids == self.mark[0])
+            if len(marks) == len(texts):  # else a word holds the mark itself
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        each = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.array([i for x in each for i in x], dtype=np.uint32), np.array([len(x) for x in each], dtype=np.int64)
+
     def learn(self, hashes: list[int], texts: list[str]) -> None:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.array([len(x) for x in found], dtype=np.int64)
-        self.known.update(zip(hashes, range(len(self.starts), len(self.starts) + len(hashes)), strict=True))
-        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-        self.lengths = np.concatenate([self.lengths, lengths])
-        self.ids = np.concatenate([self.ids, np.array([i for x in found for i in x], dtype=np.uint32)])
+        ids, lengths = self.encode_words(texts)
+        n = len(self.known)
+        self.bounds = _appended(self.bounds, n + 1, self.n_ids + np.cumsum(lengths))
+        self.ids = _appended(self.ids, self.n_ids, ids)
+        self.n_ids += len(ids)
+        self.known.update(zip(hashes, range(n, n + len(hashes)), strict=True))
 
     def encode(self, block: words.Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a block's texts, and the offsets of each text's ids."""
@@ -68,15 +95,17 @@ class WordTokenizer:
             self.forget()
         distinct, first, which = np.unique(block.hashes, return_index=True, return_inverse=True)
         keys = distinct.tolist()
-        new = [i for i, h in enumerate(keys) if h not in self.known]
-        if new:
+        slots = np.fromiter(map(self.known.get, keys, repeat(-1)), np.int64, len(keys))
+        new = np.flatnonzero(slots < 0)
+        if len(new):
+            slots[new] = np.arange(len(self.known), len(self.known) + len(new))
             data = block.data.tobytes()
             spans = zip(block.starts[first[new]].tolist(), block.ends[first[new]].tolist(), strict=True)
-            self.learn([keys[i] for i in new], [data[a:b].decode("utf-8", "replace") for a, b in spans])
-        slots = np.array([self.known[h] for h in keys], dtype=np.int64)[which]
-        lengths = self.lengths[slots]
+            self.learn(distinct[new].tolist(), [data[a:b].decode("utf-8", "replace") for a, b in spans])
+        starts = self.bounds[slots]
+        lengths = (self.bounds[slots + 1] - starts)[which]
         ends = np.concatenate([[0], np.cumsum(lengths)])
-        at = np.arange(ends[-1]) + np.repeat(self.starts[slots] - ends[:-1], lengths)
+        at = np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], lengths)
         return self.ids[at], ends[block.offsets]
 
 

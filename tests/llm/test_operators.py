@@ -137,6 +137,33 @@ def test_packing_round_trip(docs, texts):
     assert sum(filled.values()) >= 0.95 * 256 * len(filled)
 
 
+def test_new_words_are_encoded_together():
+    from tokenizers import Tokenizer
+
+    class Counted:
+        def __init__(self, inner):
+            self.inner, self.texts = inner, 0
+
+        def encode_batch_fast(self, texts, **options):
+            self.texts += len(texts)
+            return self.inner.encode_batch_fast(texts, **options)
+
+    definition = packing.read_definition(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    whole = Tokenizer.from_str(definition)
+    plain = [" ".join(f"Wörd{i}x{k}," for i in range(500)) for k in range(4)]
+    # Made up for this test: control characters and a control string of the tokenizer inside words.
+    odd = ["a\0b \0 \0\0 c\0", "\0", "x<|endoftext|>y <|endoftext|>", "\u0301a e\u0301 \u00a0 \u2003z", "", "Σ ΑΣ ΑΣ."]
+    for texts, most in ((plain, 2000 // 50), (odd, 1000), (odd + plain, 10_000)):
+        tokenizer = packing.WordTokenizer(definition)
+        tokenizer.tokenizer = Counted(tokenizer.tokenizer)
+        for _ in range(2):
+            for block in words.blocks(pa.array(texts)):
+                ids, offsets = tokenizer.encode(block)
+                got = [ids[a:b].tolist() for a, b in zip(offsets[:-1], offsets[1:], strict=True)]
+                assert got == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+        assert tokenizer.tokenizer.texts <= most
+
+
 def test_the_corpus_ends_as_token_sequences(spark, docs, texts):
     from tokenizers import Tokenizer
 
