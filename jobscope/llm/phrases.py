@@ -9,8 +9,8 @@ last word that each new one lies in, so a phrase is known by both its left and
 its right extensions. Counts of the shards are summed by Spark.
 
 A phrase is only frequent if all shorter phrases in it are. So words are counted
-first, then pairs of frequent words, then triples of frequent pairs, by their
-hashes alone, and at last the phrases whose pairs and triples are all frequent.
+first, then pairs of frequent words, then triples of frequent pairs, and at last
+the longer phrases whose triples are all frequent.
 What is frequent goes to the tasks as a bit map of fixed size: a bit that is set
 by chance costs time but changes no result.
 """
@@ -102,8 +102,8 @@ def count_words(docs: DataFrame) -> DataFrame:
 
 
 def _binary(rows: np.ndarray) -> pa.Array:
-    """Each row of 64-bit numbers as one binary value."""
-    ends = np.arange(len(rows) + 1, dtype=np.int32) * (8 * rows.shape[1])
+    """Each row of numbers as one binary value."""
+    ends = np.arange(len(rows) + 1, dtype=np.int32) * (rows.itemsize * rows.shape[1])
     return pa.Array.from_buffers(pa.binary(), len(rows), [None, pa.py_buffer(ends), pa.py_buffer(np.ascontiguousarray(rows))])
 
 
@@ -122,12 +122,23 @@ def _is_set(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
     return (table[(bit >> _U64(6)).astype(np.int64)] >> (bit & _U64(63))) & _U64(1) == 1
 
 
-def _pair_ids(first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    return words.mix(first * _U64(0x9E3779B97F4A7C15) + second)
+def _phrase_ids(found: np.ndarray) -> np.ndarray:
+    """A hash of each row of word ids."""
+    out = found[:, 0]
+    for i in range(1, found.shape[1]):
+        out = words.mix(out * _U64(0x9E3779B97F4A7C15) + found[:, i])
+    return out
+
+
+def _hashed(phrases: DataFrame, length: int) -> DataFrame:
+    """The ``id`` of each ``phrase`` of ``length`` words."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.frombuffer(b"".join(batch["phrase"].to_pylist()), np.uint64).reshape(-1, length)
+            yield pa.RecordBatch.from_arrays([pa.array(_phrase_ids(found).view(np.int64))], names=["id"])
 
-def _triple_ids(found: np.ndarray) -> np.ndarray:
-    return _pair_ids(_pair_ids(found[:, 0], found[:, 1]), found[:, 2])
+    return phrases.select("phrase").mapInArrow(run, "id long")
 
 
 class PhraseIndex:
@@ -168,14 +179,14 @@ class PhraseIndex:
             yield self.text[at[:, None] + np.arange(length)], np.bincount(of[inside], minlength=len(rows))
 
 
-def _count_in_shards(docs: DataFrame, keep: Callable[[np.ndarray, np.ndarray], np.ndarray], index: Callable, schema: str) -> DataFrame:
-    """Index the words that ``keep`` leaves, with phrases parted by 0, and return the counts of each shard."""
+def _count_in_shards(docs: DataFrame, joined: Callable[[np.ndarray, np.ndarray], np.ndarray], index: Callable) -> DataFrame:
+    """Index the runs of words that ``joined`` leaves and return the ``phrase`` and ``n`` of each shard."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
             for _, ids, starts, _ in _words(batch):
-                parts.append(keep(ids, starts))
+                parts.append(_runs(ids, joined(ids, starts)))
                 size += len(parts[-1])
                 if size >= SHARD_WORDS:
                     yield from index(np.concatenate(parts))
@@ -183,7 +194,7 @@ def _count_in_shards(docs: DataFrame, keep: Callable[[np.ndarray, np.ndarray], n
         if size:
             yield from index(np.concatenate(parts))
 
-    return docs.select("lang", "text").mapInArrow(run, schema)
+    return docs.select("lang", "text").mapInArrow(run, "phrase binary, n long")
 
 
 def _runs(ids: np.ndarray, joined: np.ndarray) -> np.ndarray:
@@ -197,52 +208,70 @@ def _runs(ids: np.ndarray, joined: np.ndarray) -> np.ndarray:
 
 
 def frequent_phrases(docs: DataFrame, frequent_words: DataFrame, least: int, depth: int) -> DataFrame:
-    """``phrase`` (8 bytes per word) and ``n`` of each phrase of 2 to ``depth`` words that occurs ``least`` times."""
+    """``phrase`` (8 bytes per word) and ``n`` of each phrase of 2 to ``depth`` words that occurs ``least`` times.
+
+    Each length is counted in one pass only, so no shard repeats what is known already.
+    """
     spark = docs.sparkSession
     known_words = spark.sparkContext.broadcast(bit_map(frequent_words.select("id")))
+    # Phrases are shuffled as places in this table, in 4 bytes per word.
+    table = spark.sparkContext.broadcast(np.sort(frequent_words.select("id").toArrow()["id"].to_numpy().view(np.uint64)))
 
-    def of_frequent_words(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    def in_full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            full = [table.value[np.frombuffer(x, np.uint32)].tobytes() for x in batch["phrase"].to_pylist()]
+            yield pa.RecordBatch.from_arrays([pa.array(full, pa.binary()), batch["n"]], names=["phrase", "n"])
+
+    def count(joined: Callable, shortest: int, longest: int, possible: Callable | None = None) -> DataFrame:
+        def index(text: np.ndarray) -> Iterator[pa.RecordBatch]:
+            for found, counts in PhraseIndex(text, longest).phrases(longest):
+                if found.shape[1] >= shortest:
+                    if possible is not None:
+                        good = possible(found)
+                        found, counts = found[good], counts[good]
+                    places = np.minimum(np.searchsorted(table.value, found), len(table.value) - 1)
+                    sure = (table.value[places] == found).all(axis=1)
+                    yield pa.RecordBatch.from_arrays([_binary(places[sure].astype(np.uint32)), pa.array(counts[sure])], names=["phrase", "n"])
+
+        counted = _count_in_shards(docs, joined, index).groupBy("phrase").agg(F.sum("n").alias("n"))
+        return saved(counted.where(F.col("n") >= least).mapInArrow(in_full, "phrase binary, n long"))
+
+    def in_words(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
         good = _is_set(known_words.value, ids)
         joined = good & ~starts
         joined[1:] &= good[:-1]
         return joined
 
-    def count_pairs(text: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for pairs, counts in PhraseIndex(text, 2).phrases(2):
-            keys = _pair_ids(pairs[:, 0], pairs[:, 1]).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["id", "n"])
+    pairs = count(in_words, 2, 2)
+    if depth == 2:
+        return pairs
+    known_pairs = spark.sparkContext.broadcast(bit_map(_hashed(pairs, 2)))
 
-    pairs = _count_in_shards(docs, lambda ids, starts: _runs(ids, of_frequent_words(ids, starts)), count_pairs, "id long, n long")
-    pairs = pairs.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    known_pairs = spark.sparkContext.broadcast(bit_map(pairs))
-
-    def of_frequent_pairs(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        joined = of_frequent_words(ids, starts)
+    def in_pairs(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        joined = in_words(ids, starts)
         second = np.flatnonzero(joined)
-        joined[second] = _is_set(known_pairs.value, _pair_ids(ids[second - 1], ids[second]))
-        return _runs(ids, joined)
+        joined[second] = _is_set(known_pairs.value, _phrase_ids(ids[second[:, None] + np.arange(-1, 1)]))
+        return joined
 
-    def count_triples(text: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for found, counts in PhraseIndex(text, 3).phrases(3):
-            if found.shape[1] == 3:
-                yield pa.RecordBatch.from_arrays([pa.array(_triple_ids(found).view(np.int64)), pa.array(counts)], names=["id", "n"])
+    triples = count(in_pairs, 3, 3)
+    if depth == 3:
+        return pairs.union(triples)
+    known_triples = spark.sparkContext.broadcast(bit_map(_hashed(triples, 3)))
 
-    known_triples = None
-    if depth > 2:
-        triples = _count_in_shards(docs, of_frequent_pairs, count_triples, "id long, n long")
-        triples = triples.groupBy("id").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-        known_triples = spark.sparkContext.broadcast(bit_map(triples))
+    def in_triples(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        joined = in_pairs(ids, starts)
+        third = np.flatnonzero(joined[1:] & joined[:-1]) + 1
+        ends = np.zeros(len(ids) + 1, dtype=bool)  # where a frequent triple ends
+        ends[third] = _is_set(known_triples.value, _phrase_ids(ids[third[:, None] + np.arange(-2, 1)]))
+        return ends[:-1] | (ends[1:] & joined)
 
-    def count_phrases(text: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for found, counts in PhraseIndex(text, depth).phrases(depth):
-            good = np.ones(len(found), dtype=bool)
-            for i in range(found.shape[1] - 2):
-                good &= _is_set(known_triples.value, _triple_ids(found[:, i : i + 3]))
-            found, counts = found[good], counts[good]
-            yield pa.RecordBatch.from_arrays([_binary(found), pa.array(counts)], names=["phrase", "n"])
+    def of_triples(found: np.ndarray) -> np.ndarray:
+        good = np.ones(len(found), dtype=bool)
+        for i in range(found.shape[1] - 2):
+            good &= _is_set(known_triples.value, _phrase_ids(found[:, i : i + 3]))
+        return good
 
-    counted = _count_in_shards(docs, of_frequent_pairs, count_phrases, "phrase binary, n long")
-    return counted.groupBy("phrase").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    return pairs.union(triples).union(count(in_triples, 4, depth, of_triples))
 
 
 def collocations(docs: DataFrame, least: int = 100, depth: int = 5, kept: int = 2000, absorbed: int = 100) -> DataFrame:
@@ -262,7 +291,7 @@ def collocations(docs: DataFrame, least: int = 100, depth: int = 5, kept: int =
     counted = saved(count_words(docs))
     totals = counted.groupBy("lang").agg(F.sum("n").alias("total"))
     common = counted.where(F.col("n") >= least)
-    phrases = saved(frequent_phrases(docs, common, least, depth))
+    phrases = frequent_phrases(docs, common, least, depth)
 
     # Whatever longer phrase holds a phrase also holds one of its extensions by one word, which is as frequent.
     size = F.octet_length("phrase")

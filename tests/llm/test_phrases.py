@@ -82,7 +82,17 @@ def test_only_phrases_of_frequent_triples_are_shuffled(spark, monkeypatch):
     df = spark.createDataFrame(texts, DOCS)
     found = phrases.frequent_phrases(df, phrases.count_words(df), 100, 5)
     assert found.count() == 100
-    assert made[-1].where("octet_length(phrase) > 16").count() == 0
+    assert made[-1].where("octet_length(phrase) > 8").count() == 0
+
+
+def test_each_length_is_counted_in_one_pass(spark, monkeypatch):
+    made, count = [], phrases._count_in_shards
+    monkeypatch.setattr(phrases, "_count_in_shards", lambda *a: made.append(count(*a)) or made[-1])
+    df = spark.createDataFrame([("en", "a b c d e f", 0)] * 40, DOCS).repartition(4)
+    found = phrases.frequent_phrases(df, phrases.count_words(df), 10, 5)
+    assert found.count() == 5 + 4 + 3 + 2
+    counted = [x.selectExpr("octet_length(phrase) div 4 AS length").distinct().collect() for x in made]
+    assert sorted(r.length for rows in counted for r in rows) == [2, 3, 4, 5]
 
 
 @pytest.mark.parametrize("depth", [2, 3, 5, 7])
