@@ -96,7 +96,7 @@ def document_likelihood(spark: SparkSession, source_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     model = suffix_tree.learn(training)
     counts = saved(unigrams.word_counts(training))
-    scored = unigrams.add_word_scores(suffix_tree.add_scores(docs, model), counts)
+    scored = unigrams.add_word_scores(docs, counts, {"score": suffix_tree.scorer(spark, model)})
     return scored.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )

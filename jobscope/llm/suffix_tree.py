@@ -14,17 +14,17 @@ reads the ``depth`` bytes before it, which fixes its context.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from jobscope.llm import words
 from jobscope.llm.tables import saved
+from jobscope.llm.tallies import tally
 
 DEPTH = 5
 #: Contexts seen in a smaller share of all places are not kept, so each length has at most 1 / share of them.
@@ -68,37 +68,23 @@ def _scored(starts: np.ndarray, depth: int) -> np.ndarray:
     return scored
 
 
-def _summed(codes: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    distinct, which = np.unique(np.concatenate(codes), return_inverse=True)
-    return distinct, np.bincount(which, np.concatenate(counts), len(distinct)).astype(np.int64)
-
-
 def byte_runs(docs: DataFrame, depth: int = DEPTH) -> DataFrame:
     """How often each byte follows each run of ``depth`` bytes in the ``text`` of all rows.
 
     Returns ``run``, the bytes as one number with the newest lowest, and ``n``.
     """
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes: list[np.ndarray] = []
-        counts: list[np.ndarray] = []
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
             for block in words.blocks(batch["text"], lower=True):
                 symbols, starts = stream(block, depth)
                 code = np.zeros(len(symbols), dtype=np.int64)
                 for back in range(depth + 1):
                     code[back:] |= symbols[: len(symbols) - back].astype(np.int64) << (8 * back)
-                distinct, n = np.unique(code[_scored(starts, depth)], return_counts=True)
-                codes.append(distinct)
-                counts.append(n)
-                if sum(map(len, codes)) > 4_000_000:
-                    codes, counts = ([x] for x in _summed(codes, counts))
-                    if len(codes[0]) > 2_000_000:
-                        yield pa.RecordBatch.from_arrays([pa.array(codes[0]), pa.array(counts[0])], names=["run", "n"])
-                        codes, counts = [], []
-        if codes:
-            runs, n = _summed(codes, counts)
-            yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], names=["run", "n"])
+                yield np.unique(code[_scored(starts, depth)], return_counts=True)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return tally(runs(batches), "run")
 
     counted = docs.select("text").mapInArrow(count, "run long, n long")
     return counted.groupBy("run").agg(F.sum("n").alias("n"))
@@ -203,14 +189,19 @@ def learn(docs: DataFrame, depth: int = DEPTH) -> Automaton:
     return build(*columns, depth=depth)
 
 
+def scorer(spark: SparkSession, model: Automaton) -> Callable[[words.Block], np.ndarray]:
+    """A function for use in tasks that gives the log10 probability of each text of a block."""
+    shipped = spark.sparkContext.broadcast(model)
+    return lambda block: shipped.value.score(block)
+
+
 def add_scores(docs: DataFrame, model: Automaton, name: str = "score") -> DataFrame:
     """Add the log10 probability of each row's whole ``text``; null texts score as empty ones."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)
+    of_block = scorer(docs.sparkSession, model)
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        column = pa.array(texts, pa.large_string(), from_pandas=True)
-        parts = [shipped.value.score(block) for block in words.blocks(column, lower=True)]
-        return pd.Series(np.concatenate([*parts, np.empty(0)]))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        parts = [of_block(block) for block in words.blocks(texts, lower=True)]
+        return pa.array(np.concatenate([*parts, np.empty(0)]))
 
     return docs.withColumn(name, score("text"))

@@ -6,9 +6,11 @@ import re
 import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import MagicMock
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pytest
 from pyspark.sql import functions as F
 
@@ -311,6 +313,38 @@ def test_word_scores_and_suffix_tree(docs, texts):
     assert np.allclose(sums, 1, atol=1e-4)
 
 
+@pytest.mark.parametrize("count", [unigrams.word_counts, suffix_tree.byte_runs])
+def test_counting_many_distinct_words_takes_little_memory(spark, count):
+    docs = MagicMock()
+    count(docs)
+    in_task = docs.select.return_value.mapInArrow.call_args.args[0]
+    numbers = np.random.default_rng(3)
+
+    def batches():
+        for _ in range(250):  # made-up words of ten letters
+            letters = numbers.integers(ord("a"), ord("z") + 1, (20_000, 11), dtype=np.uint8)
+            letters[:, 10] = ord(" ")
+            yield pa.RecordBatch.from_arrays([pa.array([letters.tobytes().decode()])], names=["text"])
+
+    tracemalloc.start()
+    n = sum(pc.sum(out["n"]).as_py() for out in in_task(batches()))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert n == 250 * (20_000 if count is unigrams.word_counts else 220_000) + 250  # the ends of the texts
+    assert peak < 140e6
+
+
+def test_scores_taken_in_one_pass_are_the_same(docs):
+    counts = unigrams.word_counts(docs).cache()
+    model = suffix_tree.learn(docs)
+    apart = unigrams.add_word_scores(suffix_tree.add_scores(docs, model), counts)
+    together = unigrams.add_word_scores(docs, counts, {"score": suffix_tree.scorer(docs.sparkSession, model)})
+    expected = {r.doc_id: r.asDict() for r in apart.collect()}
+    got = {r.doc_id: r.asDict() for r in together.collect()}
+    assert got.keys() == expected.keys()
+    assert all(got[i] == pytest.approx(expected[i]) for i in got)
+
+
 def test_quality_learns_from_other_documents(spark):
     rng = random.Random(6)
     rows = []
