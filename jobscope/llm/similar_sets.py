@@ -23,7 +23,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from jobscope.llm import words
@@ -99,6 +99,18 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, class long, n long, first array<long>")
 
 
+def _matrix(signatures: DataFrame) -> DataFrame:
+    """The first shingles that two classes or more have, as only these can link anything.
+
+    Most shingles are in one class only. They are sent once, to where they are counted, and
+    those of exact copies are not sent at all.
+    """
+    classes = signatures.select("class", "n", "first").dropDuplicates(["class"])
+    entries = classes.select("class", "n", F.posexplode("first").alias("place", "token"))
+    holders = F.count("*").over(Window.partitionBy("token"))
+    return entries.withColumn("_holders", holders).where("_holders > 1").select("token", "class", "n", "place")
+
+
 def _promising(pairs: DataFrame, matrix: DataFrame, percent: int) -> DataFrame:
     """The pairs whose first shingles have enough in common for the whole sets to be similar.
 
@@ -165,10 +177,7 @@ def similar_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     compared by 64-bit hashes.
     """
     signatures = saved(_signatures(docs, size, percent))
-    entries = signatures.select("class", "n", F.posexplode("first").alias("place", "token"))
-    # Only shingles that two classes have can link anything.
-    shared = entries.groupBy("token").agg(F.min("class").alias("x"), F.max("class").alias("y")).where("x < y").select("token")
-    matrix = saved(entries.join(shared, "token").distinct())
+    matrix = saved(_matrix(signatures))
 
     leader = F.min(F.struct("place", "n", "class")).alias("of")
     leaders = matrix.groupBy("token").agg(leader)

@@ -96,6 +96,15 @@ def test_similar_groups_equal_brute_force(docs, texts, size, percent):
     assert got == {i: (len(s), find(i)) for i, s in enumerate(sets)}
 
 
+def test_shingles_are_sent_once_and_without_those_of_copies(spark):
+    rows = [(1, 10, 3, [7, 8]), (2, 10, 3, [7, 8]), (3, 11, 4, [9, 7]), (4, 12, 2, [6]), (5, 13, 0, [])]
+    signatures = spark.createDataFrame(rows, "doc_id long, class long, n long, first array<long>")
+    matrix = similar_sets._matrix(signatures)
+    assert sorted(tuple(r) for r in matrix.collect()) == [(7, 10, 3, 0), (7, 11, 4, 1)]
+    plan = matrix._jdf.queryExecution().sparkPlan().toString() + matrix._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "Window" in plan
+
+
 def test_similar_groups_of_an_empty_table(docs):
     assert similar_sets.similar_groups(docs.limit(0)).count() == 0
 
