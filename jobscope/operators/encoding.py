years_exp_one_hot: broadcast the experience dictionary, to shuffle less

Symptom: years_exp_one_hot shuffled 398 MB for 0.05 GB of postings, about half of it after cleaning.
Evidence: all cleaned postings were shuffled by YearsExp (192 MB) to join a dictionary of a few hundred texts; Spark learned only afterwards that it was small.
Fix: broadcast the dictionary. Each result row holds a list as long as the dictionary, so it fits wherever a row does, at any size of the table.
Effect: at 1 GB of input CPU 1596 -> 1257 s, shuffle 3.92 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 70 -> 32 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7223 -> 5721 s, shuffle 23.72 -> 12.43 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 114 -> 30 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1099 -> 1499 s, shuffle 3.89 -> 2.03 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 52 -> 43 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -70,10 +70,12 @@ def years_exp_one_hot(jobs: DataFrame) -> DataFrame:
     """Append ``Factorized_YOE`` and ``yoe_one_hot``: D doubles, 1.0 at the index, none dropped.
 
     D, the number of distinct texts, is a scalar subquery over the dictionary.
+    Every row gets a list as long as the dictionary, so where a row fits, the
+    dictionary does too: it is broadcast, and the postings are not shuffled.
     """
     d = label_dictionary(jobs, "YearsExp")
     size = d.select(F.count(F.lit(1)).cast("int")).scalar()
-    indexed = with_label_index(jobs, "YearsExp", "Factorized_YOE", dictionary=d)
+    indexed = with_label_index(jobs, "YearsExp", "Factorized_YOE", dictionary=F.broadcast(d))
     # Zeros before and after a single 1.0, built with code-generated array
     # functions rather than a per-element lambda.
     i = F.col("Factorized_YOE").cast("int")

@@ -1,6 +1,6 @@
 """Physical plans: filters reach the scan, no Python UDFs, top-k without a global sort."""
 
-from jobscope.operators import cleaning, ranking
+from jobscope.operators import cleaning, encoding, ranking
 from jobscope.plans import postings
 from jobscope.sources.tables import read_postings
 
@@ -36,6 +36,18 @@ def test_projection_prunes_columns(spark, data_dir):
     assert "ReadSchema: struct<Title:string,Company:string,Location:string>" in plan
 
 
+def test_one_hot_does_not_shuffle_the_postings(spark, data_dir):
+    jobs = read_postings(spark, f"{data_dir}/sf0.001")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        # No table counts as small by its size, as with a large input.
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        plan = _plan(encoding.years_exp_one_hot(jobs))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "hashpartitioning(YearsExp" not in plan
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     source = f"{data_dir}/odd"
     jobs = (

@@ -112,6 +112,16 @@ def test_one_hot_has_one_slot_per_text(jobs):
         assert sum(r["yoe_one_hot"]) == 1.0
 
 
+def test_one_hot_keeps_repeats_and_leaves_out_null_texts(spark):
+    rows = [("a", "5+"), ("a", "5+"), ("b", ""), ("c", None)]
+    got = encoding.years_exp_one_hot(spark.createDataFrame(rows, "Title string, YearsExp string"))
+    assert sorted(tuple(r) for r in got.collect()) == [
+        ("a", "5+", 0.0, [1.0, 0.0, 0.0]),
+        ("a", "5+", 0.0, [1.0, 0.0, 0.0]),
+        ("b", "", 2.0, [0.0, 0.0, 1.0]),
+    ]
+
+
 def test_exact_two_means(jobs):
     title = {r["cluster"]: r for r in clustering.exact_two_means(clustering.histogram(jobs, "Title")).collect()}
     assert round(title[0]["center"], 4) == 0.4 and round(title[1]["center"], 4) == 2.5
