skill_pair_counts: group by plain text, to shuffle less

Symptom: skill_pair_counts shuffled 459 MB for 0.05 GB of postings, 255 MB of it after cleaning.
Evidence: postings were grouped by lists of tokens (139 MB) and pairs by two text columns (116 MB); each posting's skills were also split and sorted while the table was read, only to filter it.
Fix: group postings by their skills text and pairs by one text "a,b", which is unambiguous as no token holds a comma; split and sort each distinct text after that, with the built-in sort that needs no comparison function.
Effect: at 1 GB of input CPU 1165 -> 834 s, shuffle 3.99 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.52 -> 0.52 GB, longest task 40 -> 33 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 4946 -> 3903 s, shuffle 24.69 -> 18.34 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 3.16 GB, longest task 66 -> 43 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 930 -> 856 s, shuffle 4.00 -> 3.04 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 23 -> 38 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -60,18 +60,27 @@ def skill_pair_counts(jobs: DataFrame) -> DataFrame:
     """``skill_a`` < ``skill_b``, ``postings``: postings whose token set holds both.
 
     Each posting contributes its set of distinct tokens, sorted. Postings with
-    the same set are counted together first, so every distinct set emits its
-    pairs once, weighted by how many postings share it. Pairs come from two
-    generators: each token (``posexplode``) with every later token of the
-    same set (``explode`` of a ``slice``). A set of n tokens gives n(n-1)/2
-    pairs, bounded by the length of that one Skills field.
+    the same ``Skills`` text are counted together first, so every distinct
+    text emits its pairs once, weighted by how many postings share it. Pairs
+    come from two generators: each token (``posexplode_outer``) with every
+    later token of the same set (``explode`` of a ``slice``). A set of n tokens
+    gives n(n-1)/2 pairs, bounded by the length of that one Skills field.
+
+    Both counts group by plain text, which takes less room in a shuffle than
+    token lists or two columns. No token holds a comma, so ``a,b`` stands for
+    one pair only.
     """
-    sets = jobs.select(F.array_sort(F.array_distinct(skill_tokens("Skills"))).alias("tokens"))
-    weighted = sets.where(F.size("tokens") > 1).groupBy("tokens").agg(F.count(F.lit(1)).alias("weight"))
-    firsts = weighted.select("tokens", "weight", F.posexplode("tokens").alias("i", "skill_a"))
+    several = jobs.where(F.contains("Skills", F.lit(",")))
+    weighted = several.groupBy("Skills").agg(F.count(F.lit(1)).alias("weight"))
+    sets = weighted.select("weight", F.sort_array(F.array_distinct(skill_tokens("Skills"))).alias("tokens"))
+    # Every text has a token. Without "outer", Spark would split all raw postings' texts as well, to check that.
+    firsts = sets.select("tokens", "weight", F.posexplode_outer("tokens").alias("i", "skill_a"))
     later = F.slice(F.col("tokens"), F.col("i") + 2, F.size("tokens"))
     pairs = firsts.where(F.col("i") < F.size("tokens") - 1).select("weight", "skill_a", F.explode(later).alias("skill_b"))
-    return pairs.groupBy("skill_a", "skill_b").agg(F.sum("weight").cast("bigint").alias("postings"))
+    counts = pairs.groupBy(F.concat_ws(",", "skill_a", "skill_b").alias("pair")).agg(F.sum("weight").alias("postings"))
+    return counts.select(
+        F.substring_index("pair", ",", 1).alias("skill_a"), F.substring_index("pair", ",", -1).alias("skill_b"), "postings"
+    )
 
 
 def years_bracket(years) -> F.Column:

@@ -134,6 +134,13 @@ def test_skill_pairs_match_brute_force(spark):
     assert got == dict(want)
 
 
+def test_skill_pairs_of_null_empty_and_repeated_texts(spark):
+    texts = [None, "", ",", "SQL", "SQL,SQL", "SQL,", ",SQL", "b,a", "a,b", "a,b", "a,b,a"]
+    jobs = spark.createDataFrame([_posting("t", "c", x) for x in texts], POSTINGS_SCHEMA)
+    got = sorted(tuple(r) for r in skills.skill_pair_counts(jobs).collect())
+    assert got == [("", "SQL", 2), ("a", "b", 4)]
+
+
 def test_top_skills_per_company_match_brute_force(spark):
     rng = random.Random(9)
     vocab = ["a", "b", "c", "d", "e", "f", "g"]

@@ -1,5 +1,7 @@
 """Physical plans: filters reach the scan, no Python UDFs, top-k without a global sort."""
 
+import re
+
 from jobscope.operators import cleaning, encoding, ranking
 from jobscope.plans import postings
 from jobscope.sources.tables import read_postings
@@ -48,6 +50,14 @@ def test_one_hot_does_not_shuffle_the_postings(spark, data_dir):
     assert "hashpartitioning(YearsExp" not in plan
 
 
+def test_skill_pairs_are_shuffled_as_plain_text(spark, data_dir):
+    plan = _plan(postings.skill_pair_counts(spark, f"{data_dir}/sf0.001"))
+    keys = re.findall(r"Exchange hashpartitioning\((.*), \d+\), ENSURE", plan)
+    # From the result down: pairs, skill texts, and whole postings for cleaning.
+    assert [len(k.split(", ")) for k in keys] == [1, 1, 8]
+    assert "tokens" not in " ".join(keys)
+
+
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     source = f"{data_dir}/odd"
     jobs = (
